@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sentiflow.functions import text as X
 from sentiflow.functions.labels import binarize_label
 from sentiflow.ml import models as M
+from sentiflow.ml.scoring import long_form, score_messages, with_tokens
 from sentiflow.operators import metrics, prepare
 from sentiflow.plans.common import TextRules, text_rules
 from sentiflow.session import scratch_path
@@ -48,11 +49,6 @@ def labelled_split(corpus: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
             .where(F.col("label").isNotNull() & F.col("text").isNotNull()))
 
 
-def with_tokens(df: DataFrame, rules: TextRules, text_col: str = "text", out: str = "tokens") -> DataFrame:
-    """Cleaned, twice stop-filtered tokens of each message."""
-    return df.withColumn(out, rules.filtered_tokens(text_col))
-
-
 def train_models(corpus: DataFrame, rules: TextRules, kinds: list[str], embedding_path: str,
                  classifier_paths: dict[str, str], size: int = DEFAULT_SIZE, seed: int = DEFAULT_SEED,
                  embedding: M.Word2VecModel | None = None, word2vec_params: dict | None = None) -> SavedModels:
@@ -80,30 +76,6 @@ def train_models(corpus: DataFrame, rules: TextRules, kinds: list[str], embeddin
     return SavedModels(embedding_path, dict(classifier_paths), size)
 
 
-def score_messages(df: DataFrame, rules: TextRules, embedding: M.Word2VecModel, classifiers: dict[str, object],
-                   text_col: str = "text") -> DataFrame:
-    """Score each row with every given classifier in one pass.
-
-    Adds ``prediction_<kind>`` and ``score_<kind>`` per classifier. The text
-    is cleaned and embedded once; each classifier appends its columns to the
-    same rows.
-    """
-    out = M.embed(embedding, with_tokens(df, rules, text_col))
-    for kind, model in classifiers.items():
-        scored = M.predict(kind, model, out)
-        out = (scored.withColumnRenamed("prediction", f"prediction_{kind}")
-               .withColumnRenamed("score", f"score_{kind}"))
-    return out.drop("tokens", "features")
-
-
-def long_form(scored: DataFrame, keys: list[str], kinds: list[str]) -> DataFrame:
-    """One row per key and model from the side-by-side prediction columns."""
-    entries = [F.struct(F.lit(k).alias("model"), F.col(f"prediction_{k}").alias("prediction"),
-                        F.col(f"score_{k}").alias("score")) for k in kinds]
-    return (scored.select(*keys, F.explode(F.array(*entries)).alias("m"))
-            .select(*keys, "m.model", "m.prediction", "m.score"))
-
-
 def load_saved(saved: SavedModels, kinds: list[str]):
     embedding = M.load_embedding(saved.embedding)
     return embedding, {k: M.load_classifier(k, saved.classifiers[k]) for k in kinds}
