@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sentiflow.operators.tokens import explode_tokens
+
 # Vocabularies up to this many words are broadcast to the token join; larger
 # ones are shuffle-joined (adaptive execution splits hot tokens).
 BROADCAST_WORDS = 2_000_000
@@ -46,8 +48,8 @@ def embed_messages(messages: DataFrame, vectors: DataFrame, key: str, dim: int |
     """
     d = dim if dim is not None else vector_size(vectors, vector_col)
     vocab = _vocabulary(vectors, word_col, vector_col)
-    tokens = messages.select(F.col(key), F.explode_outer(tokens_col).alias("_tok"))
-    joined = tokens.join(vocab, tokens["_tok"] == vocab["_word"], "left")
+    tokens = messages.select(F.col(key), explode_tokens(tokens_col, "_tok", outer=True))
+    joined = tokens.join(vocab, (tokens["_tok"] == vocab["_word"]) & (tokens["_tok"] != ""), "left")
     sums = [F.sum(F.coalesce(F.col("_vec")[i].cast("double"), F.lit(0.0))).alias(f"_s{i}") for i in range(d)]
     grouped = joined.groupBy(key).agg(F.count("_tok").alias("_n"), *sums)
     n = F.col("_n").cast("double")
@@ -60,7 +62,7 @@ def vocabulary_coverage(messages: DataFrame, vectors: DataFrame, key: str,
     """Per message: tokens (repeats counted), known tokens, and their share."""
     vocab = vectors.select(F.col(word_col).alias("_word")).distinct()
     vocab = F.broadcast(vocab) if vocab.count() <= BROADCAST_WORDS else vocab
-    tokens = messages.select(F.col(key), F.explode_outer(tokens_col).alias("_tok"))
+    tokens = messages.select(F.col(key), explode_tokens(tokens_col, "_tok", outer=True))
     joined = tokens.join(vocab, tokens["_tok"] == vocab["_word"], "left")
     grouped = joined.groupBy(key).agg(F.count("_tok").cast("int").alias("n_tokens"),
                                       F.count("_word").cast("int").alias("n_known"))

@@ -22,9 +22,9 @@ def rule_hits(messages: DataFrame, lexicon: DataFrame, rules: list[Rule], text_c
     Rules that never fire are reported with zeros.
     """
     fired = (messages.where(F.col(text_col).isNotNull())
-             .select(F.explode(rewrite_with_hits(lowercase(text_col), rules)["hits"]).alias("h")))
-    per_rule = (fired.groupBy(F.col("h.rule_key").alias("rule_key"))
-                .agg(F.count(F.lit(1)).alias("messages"), F.sum("h.n").cast("bigint").alias("replacements")))
+             .select(F.inline(rewrite_with_hits(lowercase(text_col), rules)["hits"])))
+    per_rule = (fired.groupBy("rule_key")
+                .agg(F.count(F.lit(1)).alias("messages"), F.sum("n").cast("bigint").alias("replacements")))
     rules_df = lexicon.select("kind", "rule_key").dropDuplicates(["rule_key"])
     return (rules_df.join(per_rule, "rule_key", "left")
             .select("kind", "rule_key",
