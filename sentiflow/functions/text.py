@@ -272,5 +272,6 @@ def vector_to_string(values: Column | str) -> Column:
     """Render numbers as ``[0.5,1.0E-5]``: shortest round-trip digits, plain
     decimal from 0.001 up to 10,000,000 and scientific notation otherwise."""
     v = _col(values)
-    return F.concat(F.lit("["), F.array_join(F.transform(v, lambda x: x.cast("double").cast("string")), ","),
+    # Adding 0.0 turns a negative zero into 0.0.
+    return F.concat(F.lit("["), F.array_join(F.transform(v, lambda x: (x.cast("double") + 0.0).cast("string")), ","),
                     F.lit("]"))

@@ -91,6 +91,11 @@ def daily_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.daily_label_counts(tables.corpus(spark, base_dir))
 
 
+def handle_label_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly positive share per author handle, to spot accounts whose labels flip."""
+    return profile.weekly_label_mix(tables.corpus(spark, base_dir))
+
+
 def top_repeated_texts(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     """The k texts posted most often."""
     return profile.top_repeated_texts(tables.corpus(spark, base_dir), k)

@@ -68,3 +68,9 @@ def holdout_score_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_threshold_table(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = metrics.eval_pairs(_scores(spark, base_dir), _holdout(spark, base_dir), None, value_col="score")
     return metrics.threshold_table(pairs)
+
+
+def model_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored probabilities against observed positive rates, per score decile."""
+    pairs = metrics.eval_pairs(_scores(spark, base_dir), _holdout(spark, base_dir), None, value_col="score")
+    return metrics.calibration(pairs)

@@ -124,7 +124,7 @@ def top_tokens_by_label(spark: SparkSession, base_dir: str, k: int = 20) -> Data
 
 
 def approx_distinct_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tokens.approx_distinct(_message_tokens(spark, base_dir), _corpus(spark, base_dir))
+    return tokens.approx_distinct(_message_tokens(spark, base_dir), tables.corpus(spark, base_dir))
 
 
 def approx_top_tokens(spark: SparkSession, base_dir: str, k: int = 50) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,14 +60,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path under the checkpoint folder for one job's output."""
+    """A new, unused path under the checkpoint folder for one job's output.
+
+    Nothing is created here; Spark's writers create the folders they write.
+    """
     root = checkpoint_root(spark)
-    path = f"{root}/sentiflow-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-        # The folder itself is created so callers can nest outputs in it;
-        # writers then create the leaves.
-    return path
+    return f"{root}/sentiflow-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -101,9 +101,9 @@ def test_digits_of_any_script_and_punctuation(spark):
 
 
 def test_vector_to_string(spark):
-    df = spark.createDataFrame([([0.5, 1.0e-5, -2.5e-4, 0.0, 1.0e7, 9999999.0, 0.001],)], "v array<double>")
+    df = spark.createDataFrame([([0.5, 1.0e-5, -2.5e-4, 0.0, 1.0e7, 9999999.0, 0.001, -0.0],)], "v array<double>")
     assert df.select(X.vector_to_string("v")).first()[0] == \
-        "[0.5,1.0E-5,-2.5E-4,0.0,1.0E7,9999999.0,0.001]"
+        "[0.5,1.0E-5,-2.5E-4,0.0,1.0E7,9999999.0,0.001,0.0]"
 
 
 def test_join_tokens(spark):
