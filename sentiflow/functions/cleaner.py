@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, SparkSession
 
 from sentiflow.functions import text as X
-from sentiflow.functions.rules import Rule, load_rules, load_stop_words
+from sentiflow.functions.rules import Rule, load_rules, load_stop_lists
 from sentiflow.sources import tables
 
 
@@ -33,9 +33,9 @@ class TextRules:
 
 def text_rules(spark: SparkSession, base_dir: str) -> TextRules:
     """Read the lexicon and both stop lists from a folder of tables."""
-    stops = tables.stop_words(spark, base_dir)
+    stops = load_stop_lists(tables.stop_words(spark, base_dir))
     return TextRules(
         rules=load_rules(tables.lexicon(spark, base_dir)),
-        message_stop_words=load_stop_words(stops, "message"),
-        token_stop_words=load_stop_words(stops, "token"),
+        message_stop_words=stops.get("message", []),
+        token_stop_words=stops.get("token", []),
     )

@@ -66,3 +66,15 @@ def load_stop_words(stop_words: DataFrame, list_name: str) -> list[str]:
     if len(rows) > MAX_STOP_WORDS:
         raise ValueError(f"stop list {list_name!r} holds more than {MAX_STOP_WORDS} words")
     return sorted(r["word"] for r in rows)
+
+
+def load_stop_lists(stop_words: DataFrame) -> dict[str, list[str]]:
+    """Collect every stop list in one pass: list name to sorted words."""
+    df = stop_words.where(F.col("list").isNotNull() & F.col("word").isNotNull()).select("list", "word").distinct()
+    rows = df.limit(MAX_STOP_WORDS + 1).collect()
+    if len(rows) > MAX_STOP_WORDS:
+        raise ValueError(f"stop lists hold more than {MAX_STOP_WORDS} words")
+    lists: dict[str, list[str]] = {}
+    for r in rows:
+        lists.setdefault(r["list"], []).append(r["word"])
+    return {name: sorted(words) for name, words in lists.items()}

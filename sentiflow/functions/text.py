@@ -21,6 +21,8 @@ tokens.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,16 +63,24 @@ def rule_pattern(key: str) -> str:
     return NOT_LETTER + java_quote(key) + NOT_LETTER
 
 
-RULE_TYPE = "struct<key:string,pattern:string,text:string,kind:string,replacement:string>"
+RULE_TYPE = ("array<struct<key:string,pattern:string,text:string,kind:string,replacement:string,"
+             "always:boolean>>")
 
 
-def rule_struct(r: Rule) -> Column:
-    """One rule as a literal struct: key, regex, replacement text, kind, word."""
-    return F.struct(F.lit(r.key).alias("key"),
-                    F.lit(rule_pattern(r.key)).alias("pattern"),
-                    F.lit(java_replacement(" " + r.replacement + " ")).alias("text"),
-                    F.lit(r.kind).alias("kind"),
-                    F.lit(r.replacement).alias("replacement"))
+def rules_literal(rules: list[Rule]) -> Column:
+    """The rules as one literal array of structs, in application order.
+
+    Each struct holds the key, its regular expression, the padded and
+    escaped replacement text, the kind, the replacement word and whether the
+    rule must always be tried (see ``_always_candidates``). The array is
+    written as one JSON literal; Catalyst folds ``from_json`` of a literal
+    into a constant, so the plan carries a single literal value.
+    """
+    always = _always_candidates(rules)
+    payload = [{"key": r.key, "pattern": rule_pattern(r.key), "text": java_replacement(" " + r.replacement + " "),
+                "kind": r.kind, "replacement": r.replacement, "always": i in always}
+               for i, r in enumerate(rules)]
+    return F.from_json(F.lit(json.dumps(payload)), RULE_TYPE)
 
 
 def lowercase(c: Column | str) -> Column:
@@ -104,14 +114,11 @@ def _always_candidates(rules: list[Rule]) -> set[int]:
 def _candidate_rules(x: Column, rules: list[Rule]) -> Column:
     """The rules that can fire on a text, in application order.
 
-    Each test is a byte-level substring search on the original text,
-    compiled to JVM code, so the interpreted rule fold below only visits the
-    handful of rules whose key occurs at all.
+    A substring search on the text keeps the handful of rules whose key
+    occurs at all (plus those that must always be tried), so the rule fold
+    below only visits them.
     """
-    always = _always_candidates(rules)
-    return F.array_compact(F.array(*[
-        rule_struct(r) if i in always else F.when(x.contains(r.key), rule_struct(r))
-        for i, r in enumerate(rules)]))
+    return F.filter(rules_literal(rules), lambda r: r["always"] | x.contains(r["key"]))
 
 
 def rewrite(c: Column | str, rules: list[Rule]) -> Column:
