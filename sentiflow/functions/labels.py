@@ -13,7 +13,7 @@ def binarize_label(target: Column | str) -> Column:
 
     The text is read as a base-10 integer after trimming surrounding white
     space. An integer above zero is positive (so the neutral ``2`` counts as
-    positive, as in the original export convention), zero or below negative;
+    positive), zero or below negative;
     null, empty or non-integer text such as ``neg`` gives null. The test is
     made on the digits themselves, so integers of any length are handled
     without overflow.

@@ -1,6 +1,6 @@
 """Rewrite rules and stop lists, loaded from their tables.
 
-Both are small reference tables that do not grow with the message data. They
+Both are small lookup tables that do not grow with the message data. They
 are read once on the driver, with an explicit size bound, and then travel as a
 literal inside the query plan, so every executor applies the same rules
 without a join.

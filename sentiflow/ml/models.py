@@ -1,7 +1,7 @@
 """Word embeddings and the four sentiment classifiers, on Spark ML.
 
-Hyperparameters default to those of the original saved models and can be
-overridden per call. Models are saved with Spark ML's writer, which refuses
+Hyperparameters have fixed, documented defaults and can be overridden per
+call. Models are saved with Spark ML's writer, which refuses
 to replace an existing directory, and reloaded by kind.
 """
 
@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 KINDS = ("logistic_regression", "boosted_trees", "random_forest", "linear_svc")
 
-# Defaults recorded in the original saved models' metadata. The training
-# partition count is not among them: it defaults to one per core (the
-# original used one), which trains several times faster at equal accuracy.
+# Default hyperparameters. Word2Vec's training partition count defaults to
+# one per core, which trains several times faster than a single partition
+# at equal hold-out accuracy.
 WORD2VEC_DEFAULTS = dict(vectorSize=15, minCount=5, windowSize=5, maxIter=1, stepSize=0.025,
                          maxSentenceLength=1000, seed=42)
 CLASSIFIER_DEFAULTS = {
