@@ -7,7 +7,8 @@ from sentiflow.functions import text as X
 from sentiflow.functions.cleaner import text_rules
 from sentiflow.functions.rules import Rule, order_rules
 
-# (input, cleaner keeping stop words, production cleaner); None where not pinned.
+# Example messages made up for the test: (input, cleaner keeping stop words,
+# production cleaner); None where not pinned.
 CASES = [
     ("@user when a father is dysfunctional", "when a father is dysfunctional", None),
     ("@user @user thanks for #lyft", "thanks for lyft", None),
