@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from sentiflow.operators.tokens import explode_tokens
 
-# Vocabularies up to this many words are broadcast to the token join; larger
-# ones are shuffle-joined (adaptive execution splits hot tokens).
+# Vocabularies up to this many vector values (about 256 MB of doubles), or
+# this many words for a word-only lookup, are broadcast to the token join;
+# larger ones are shuffle-joined, where adaptive execution splits hot tokens.
+BROADCAST_VALUES = 32_000_000
 BROADCAST_WORDS = 2_000_000
 # Nearest-word search ships the whole matrix to every task; this bounds it.
 MAX_NEIGHBOUR_MATRIX_VALUES = 50_000_000
@@ -30,10 +32,10 @@ def vector_size(vectors: DataFrame, vector_col: str = "vector") -> int:
     return int(row["d"] or 0)
 
 
-def _vocabulary(vectors: DataFrame, word_col: str, vector_col: str) -> DataFrame:
+def _vocabulary(vectors: DataFrame, word_col: str, vector_col: str, dim: int) -> DataFrame:
     vocab = vectors.select(F.col(word_col).alias("_word"), F.col(vector_col).alias("_vec"))
     n = vocab.count()
-    return F.broadcast(vocab) if n <= BROADCAST_WORDS else vocab
+    return F.broadcast(vocab) if n * max(dim, 1) <= BROADCAST_VALUES else vocab
 
 
 def embed_messages(messages: DataFrame, vectors: DataFrame, key: str, dim: int | None = None,
@@ -47,7 +49,7 @@ def embed_messages(messages: DataFrame, vectors: DataFrame, key: str, dim: int |
     shuffle. Output: ``key`` and ``out`` (``array<double>`` of ``dim`` values).
     """
     d = dim if dim is not None else vector_size(vectors, vector_col)
-    vocab = _vocabulary(vectors, word_col, vector_col)
+    vocab = _vocabulary(vectors, word_col, vector_col, d)
     tokens = messages.select(F.col(key), explode_tokens(tokens_col, "_tok", outer=True))
     joined = tokens.join(vocab, (tokens["_tok"] == vocab["_word"]) & (tokens["_tok"] != ""), "left")
     sums = [F.sum(F.coalesce(F.col("_vec")[i].cast("double"), F.lit(0.0))).alias(f"_s{i}") for i in range(d)]

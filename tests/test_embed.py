@@ -60,3 +60,14 @@ def test_similar_words_ties(spark):
     got = [(r.neighbor, r.rank) for r in embed.similar_words(df, k=2).where("word = 'a'").orderBy("rank").collect()]
     assert got == [("b", 1), ("c", 2)]
     assert list(itertools.islice(got, 1))
+
+
+def test_shuffle_join_path_gives_the_same_features(spark, vectors, monkeypatch):
+    msgs = spark.createDataFrame([(1, ["good", "day"]), (2, ["good", "unknown", "good"]), (3, [])],
+                                 "id int, tokens array<string>")
+    broadcast = {r.id: r.features for r in embed.embed_messages(msgs, vectors, key="id", dim=2).collect()}
+    monkeypatch.setattr(embed, "BROADCAST_VALUES", 0)
+    shuffled = embed.embed_messages(msgs, vectors, key="id", dim=2)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan or "AdaptiveSparkPlan" in plan
+    assert {r.id: r.features for r in shuffled.collect()} == broadcast
