@@ -22,6 +22,7 @@ from sentiflow.functions.cleaner import TextRules
 from sentiflow.ml import models as M
 from sentiflow.ml.scoring import score_messages
 from sentiflow.operators.profile import is_blank
+from sentiflow.sources import csv_files
 from sentiflow.streaming import sinks
 
 PRODUCTION_TRIGGER = {"processingTime": "10 seconds"}
@@ -133,10 +134,8 @@ def read_csv_output(spark: SparkSession, out_dir: str, schema: str = "text strin
 
 
 def write_by_arrival_batch(rows: DataFrame, target: str) -> None:
-    """CSV with one sub-folder per arrival batch that has rows."""
-    (rows.write.partitionBy("batch_no").options(header="false", quote='"', escape='"')
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(target))
+    """Lossless CSV with one sub-folder per arrival batch that has rows."""
+    csv_files.write_csv_lossless(rows, target, partition_by=["batch_no"])
 
 
 def start_nonempty_output(lines: DataFrame, out_dir: str, checkpoint: str,
@@ -151,10 +150,10 @@ def start_nonempty_output(lines: DataFrame, out_dir: str, checkpoint: str,
 def read_nonempty_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows written per arrival batch, from the output folder itself."""
     try:
-        written = (spark.read.option("basePath", out_dir).option("multiLine", "true")
-                   .options(header="false", quote='"', escape='"')
+        written = (spark.read.option("basePath", out_dir)
                    .schema("line_id bigint, line string, batch_id int, batch_no bigint")
-                   .csv(f"{out_dir.rstrip('/')}/batch_id=*"))
+                   .csv(f"{out_dir.rstrip('/')}/batch_id=*", header=False, quote='"', escape='"',
+                        multiLine=True, nullValue=""))
     except AnalysisException:
         return _empty(spark, "batch_no bigint, rows bigint")
     return written.groupBy("batch_no").agg(F.count(F.lit(1)).alias("rows"))
