@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions.labels import binarize_label
-from sentiflow.sources.tables import CORPUS_COLUMNS
 
 
 def project_training_columns(corpus: DataFrame) -> DataFrame:
@@ -137,6 +136,3 @@ def shuffle_rows(df: DataFrame, seed: int = 42, columns: list[str] | None = None
     order = [F.col("_draw")] + [F.col(c).asc_nulls_first() for c in cols] + [F.col("_tie")]
     return with_positions(keyed, order, out).drop("_draw", "_tie")
 
-
-def corpus_columns() -> list[str]:
-    return list(CORPUS_COLUMNS)

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentiflow.functions.cleaner import text_rules
-from sentiflow.ml import models as M
 from sentiflow.ml.scoring import score_messages
 from sentiflow.plans import serving, training
 from sentiflow.sources import tables

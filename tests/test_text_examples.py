@@ -1,7 +1,6 @@
 """The cleaner on hand-traced examples, including null, empty and blank text."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from sentiflow.functions import text as X
 from sentiflow.functions.cleaner import text_rules
