@@ -86,10 +86,14 @@ def load_saved(saved: SavedModels, kinds: list[str]):
 _TRAINED: dict[tuple, SavedModels] = {}
 
 
+def _trained_key(spark: SparkSession, base_dir: str, size: int, seed: int) -> tuple:
+    return (id(spark.sparkContext), base_dir.rstrip("/"), size, seed)
+
+
 def trained_models(spark: SparkSession, base_dir: str, kinds: list[str], size: int = DEFAULT_SIZE,
                    seed: int = DEFAULT_SEED) -> SavedModels:
     """Saved models for a table folder, training whatever is still missing."""
-    key = (id(spark.sparkContext), base_dir.rstrip("/"), size, seed)
+    key = _trained_key(spark, base_dir, size, seed)
     saved = _TRAINED.get(key)
     missing = [k for k in kinds if saved is None or k not in saved.classifiers]
     if saved is not None and not missing:
@@ -152,6 +156,9 @@ def train_classifier(spark: SparkSession, base_dir: str, kind: str = DEFAULT_KIN
     run_dir = scratch_path(spark, f"train-{kind}")
     saved = train_models(tables.corpus(spark, base_dir), rules, [kind], f"{run_dir}/embedding",
                          {kind: f"{run_dir}/{kind}"}, size)
+    # Later scoring jobs on the same tables reuse these models.
+    _TRAINED.setdefault(_trained_key(spark, base_dir, size, DEFAULT_SEED),
+                        SavedModels(saved.embedding, dict(saved.classifiers), size))
     embedding, classifiers = load_saved(saved, [kind])
     holdout = tables.spread(tables.holdout(spark, base_dir))
     scored = score_messages(holdout, rules, embedding, classifiers)
