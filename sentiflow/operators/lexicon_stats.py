@@ -51,3 +51,27 @@ def emoticon_agreement(messages: DataFrame, rules: list[Rule], text_col: str = "
            .when(fired("sad"), F.lit("sad"))
            .otherwise(F.lit("none")))
     return rows.select(tag.alias("tag"), "label").groupBy("tag", "label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def rule_hits_by_label(messages: DataFrame, lexicon: DataFrame, rules: list[Rule],
+                       text_col: str = "text") -> DataFrame:
+    """Per lexicon rule: positive and negative messages where it fired.
+
+    Messages need text and a parsed label; the firing test is the one of
+    ``rule_hits``. The positive share tells which rules carry sentiment;
+    rules that never fire are reported with zeros and a null share.
+    """
+    labelled = (messages.where(F.col(text_col).isNotNull())
+                .select(binarize_label("target").alias("label"),
+                        rewrite_with_hits(lowercase(text_col), rules)["hits"].alias("hits"))
+                .where(F.col("label").isNotNull()))
+    fired = labelled.select("label", F.inline("hits"))
+    per_rule = (fired.groupBy("rule_key")
+                .agg(F.count(F.when(F.col("label") == 1, 1)).alias("positive_messages"),
+                     F.count(F.when(F.col("label") == 0, 1)).alias("negative_messages")))
+    rules_df = lexicon.select("kind", "rule_key").dropDuplicates(["rule_key"])
+    pos = F.coalesce("positive_messages", F.lit(0)).cast("bigint")
+    neg = F.coalesce("negative_messages", F.lit(0)).cast("bigint")
+    return (rules_df.join(per_rule, "rule_key", "left")
+            .select("kind", "rule_key", pos.alias("positive_messages"), neg.alias("negative_messages"),
+                    F.when(pos + neg > 0, pos / (pos + neg)).alias("positive_share")))

@@ -102,6 +102,12 @@ def lexicon_rule_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return lexicon_stats.rule_hits(_corpus(spark, base_dir), tables.lexicon(spark, base_dir), rules.rules)
 
 
+def rule_coverage_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rewrite rule, positive and negative messages where it fires."""
+    rules = text_rules(spark, base_dir)
+    return lexicon_stats.rule_hits_by_label(_corpus(spark, base_dir), tables.lexicon(spark, base_dir), rules.rules)
+
+
 def emoticon_label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     rules = text_rules(spark, base_dir)
     return lexicon_stats.emoticon_agreement(_corpus(spark, base_dir), rules.rules)

@@ -48,3 +48,23 @@ def test_emoticon_tags_match_replay(spark, small):
     got = {(r.tag, r.label): r.n for r in lexicon_stats.emoticon_agreement(corpus, rules).collect()}
     assert got == dict(expected)
     assert sum(got.values()) == len(rows)
+
+
+def test_rule_hits_by_label_match_replay(spark, small):
+    rules = text_rules(spark, small).rules
+    corpus = tables.corpus(spark, small)
+    pos, neg = Counter(), Counter()
+    rows = corpus.select("text", binarize_label("target").alias("label")).where(
+        "text is not null and label is not null").collect()
+    for row in rows:
+        for key in replay(row.text.lower(), rules):
+            (pos if row.label == 1 else neg)[key] += 1
+    got = {r.rule_key: r for r in lexicon_stats.rule_hits_by_label(corpus, tables.lexicon(spark, small), rules)
+           .collect()}
+    assert set(got) == {r.key for r in rules}
+    for key, row in got.items():
+        assert (row.positive_messages, row.negative_messages) == (pos[key], neg[key]), key
+        if pos[key] + neg[key]:
+            assert abs(row.positive_share - pos[key] / (pos[key] + neg[key])) < 1e-12
+        else:
+            assert row.positive_share is None
