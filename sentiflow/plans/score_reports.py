@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiflow.functions.cleaner import text_rules
+from sentiflow.functions.labels import binarize_label
 from sentiflow.operators import metrics
 from sentiflow.sources import tables
 
@@ -74,3 +76,20 @@ def model_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored probabilities against observed positive rates, per score decile."""
     pairs = metrics.eval_pairs(_scores(spark, base_dir), _holdout(spark, base_dir), None, value_col="score")
     return metrics.calibration(pairs)
+
+
+def holdout_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hold-out messages each stored model classifies wrongly, with the
+    stored score and the message's cleaned tokens, to inspect failure modes.
+
+    Repeated score rows stay repeated; rows with a null prediction or an
+    unusable label are left out.
+    """
+    rules = text_rules(spark, base_dir)
+    messages = _holdout(spark, base_dir).select(
+        "line_no", "text", binarize_label("target").cast("double").alias("label"))
+    wrong = (_scores(spark, base_dir).join(messages, "line_no")
+             .where(F.col("prediction").isNotNull() & F.col("label").isNotNull()
+                    & (F.col("prediction") != F.col("label"))))
+    return wrong.select("line_no", "model", "text", "label", "prediction", "score",
+                        rules.filtered_tokens("text").alias("tokens"))
