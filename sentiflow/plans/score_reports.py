@@ -39,18 +39,22 @@ def _pairs(spark: SparkSession, base_dir: str, model: str | None) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Actual against predicted class for one stored model, zero-filled to two by two."""
     return metrics.confusion_matrix(_pairs(spark, base_dir, model))
 
 
 def precision_by_label(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Precision of one stored model for each class."""
     return metrics.precision_by_label(_pairs(spark, base_dir, model))
 
 
 def recall_by_label(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Recall of one stored model for each class."""
     return metrics.recall_by_label(_pairs(spark, base_dir, model))
 
 
 def f1_by_label(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """F1 of one stored model for each class."""
     return metrics.f1_by_label(_pairs(spark, base_dir, model))
 
 
@@ -60,14 +64,17 @@ def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_disagreements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hold-out lines on which the stored models do not all agree."""
     return metrics.model_disagreements(_scores(spark, base_dir), _holdout(spark, base_dir))
 
 
 def holdout_score_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing, repeated, null and orphan score rows per stored model."""
     return metrics.score_coverage(_scores(spark, base_dir), _holdout(spark, base_dir))
 
 
 def score_threshold_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted positives and hits per model at fixed score cuts."""
     pairs = metrics.eval_pairs(_scores(spark, base_dir), _holdout(spark, base_dir), None, value_col="score")
     return metrics.threshold_table(pairs)
 
