@@ -26,7 +26,7 @@ in a task of their own; nothing is left out.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.llm.components import connected_components
 from sentiflow.llm.text import map_rows, stored
+from sentiflow.llm.windows import sorted_groups, window_hashes
 
 SHINGLE_WORDS = 5
 #: Smallest similarity of linked documents, in percent.
@@ -47,51 +48,13 @@ DISTANCE = 2 * CHUNKS - 1
 BUCKET_BLOCK = 4096
 CLUSTER_BLOCK = 1_000_000
 
-BASE = 0x9E3779B97F4A7C15 | 1
-INVERSE = pow(BASE, -1, 2**64)
 MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SYMBOL_MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _powers(base: int) -> Callable[[int], np.ndarray]:
-    """Powers of ``base`` modulo 2^64, computed once and extended on demand."""
-    known = np.ones(1, dtype=np.uint64)
-
-    def first(n: int) -> np.ndarray:
-        nonlocal known
-        while len(known) < n:
-            step = np.uint64(pow(base, len(known), 2**64))
-            known = np.concatenate([known, known * step])
-        return known[:n]
-
-    return first
-
-
-_UP, _DOWN = _powers(BASE), _powers(INVERSE)
-
-
 def shingles(text: str | None) -> np.ndarray:
-    """Sorted 64-bit hashes of a text's distinct five-word shingles.
-
-    A-Z are lower-cased. A text of fewer words is one shingle; a text without
-    words has none. All shingles come from one running polynomial sum over the
-    text's bytes.
-    """
-    data = b" ".join((text or "").encode("utf-8", "surrogatepass").lower().split())
-    if not data:
-        return np.empty(0, dtype=np.uint64)
-    values = np.frombuffer(data, dtype=np.uint8)
-    gaps = np.flatnonzero(values == 32)
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _UP(len(data)), out=total[1:])
-    if len(gaps) + 1 < SHINGLE_WORDS:
-        starts, ends = np.array([0]), np.array([len(data)])
-    else:
-        starts = np.concatenate([[0], gaps + 1])[:len(gaps) + 2 - SHINGLE_WORDS]
-        ends = np.concatenate([gaps, [len(data)]])[SHINGLE_WORDS - 1:]
-    hashes = (total[ends] - total[starts]) * _DOWN(len(data))[starts]
-    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return np.unique(hashes ^ (hashes >> np.uint64(29)))
+    """Sorted hashes of a text's distinct shingles; a text of fewer words is one shingle."""
+    return np.unique(window_hashes(text, SHINGLE_WORDS))
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
@@ -133,29 +96,6 @@ def _in_block_pairs(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
             .repartition(key, "first", "second").sortWithinPartitions(key, "first", "second", "node"))
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows of equal (first three columns) from sorted batches, several whole groups at a time."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        ids = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)])
-        last = int((ids == ids[:, -1:]).all(axis=0).argmax())
-        if held and last == 0 and all(held[-1].column(i)[-1] == batch.column(i)[0] for i in range(3)):
-            held.append(batch)
-            continue
-        yield pa.Table.from_batches([*held, batch.slice(0, last)])
-        held = [batch.slice(last)]
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _bounds(table: pa.Table) -> np.ndarray:
-    """Positions where the groups of a sorted table begin, and its end."""
-    ids = np.stack([table.column(i).to_numpy() for i in range(3)])
-    return np.concatenate([[0], np.flatnonzero((ids[:, 1:] != ids[:, :-1]).any(axis=0)) + 1, [ids.shape[1]]])
-
-
 def _tree(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
     """Links that join what is connected among ``count`` items.
 
@@ -196,8 +136,8 @@ def near_signatures(nodes: DataFrame) -> DataFrame:
                                                      names=["key", "node", "signature"])
 
     def search(batches):
-        for table in _groups(batches):
-            bounds, ids = _bounds(table), table.column("node").to_numpy()
+        for table, bounds in sorted_groups(batches, keys=3):
+            ids = table.column("node").to_numpy()
             signs = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint16).reshape(-1, SYMBOLS)
             sizes = np.diff(bounds)
             two = bounds[:-1][sizes == 2]
@@ -224,8 +164,8 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, similarity: int = SIMI
     whose text stands for it.
     """
     def search(batches):
-        for table in _groups(batches):
-            bounds, ids, texts, links = _bounds(table), table.column("node").to_numpy(), table.column("text"), []
+        for table, bounds in sorted_groups(batches, keys=3):
+            ids, texts, links = table.column("node").to_numpy(), table.column("text"), []
             for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
                 sets = [shingles(texts[i].as_py()) for i in range(begin, end)]
                 if found := _similar(sets, similarity):
