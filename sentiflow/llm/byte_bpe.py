@@ -32,22 +32,25 @@ REMEMBERED = 300_000
 #: Characters encoded, and tokens decoded, at a time.
 ENCODED_AT_ONCE, DECODED_AT_ONCE = 2_000_000, 500_000
 
+#: A pair is one number, the left token * 65536 + the right one; a piece's best
+#: pair is one number too, rank * 256 + place.
 CONTRACT = """
 WITH RECURSIVE contracted(pass, piece, place, token) AS (
     SELECT 0, piece, place, token FROM byte_tokens
     UNION ALL
-    SELECT pass + 1, piece, place, CASE WHEN place = best % 256 THEN best // 256 ELSE token END
-    FROM (
-        SELECT pass, piece, place, token, place_before, min(rank * 256 + place) OVER (PARTITION BY piece) AS best
-        FROM (
-            SELECT *, lead(token) OVER pieces AS next_token, lag(place) OVER pieces AS place_before
-            FROM contracted WINDOW pieces AS (PARTITION BY piece ORDER BY place)
-        ) LEFT JOIN merges ON merges.pair = token * 65536 + next_token
-    )
-    WHERE best IS NOT NULL AND place_before IS DISTINCT FROM best % 256
+    SELECT pass + 1, piece, CASE WHEN place > best % 256 THEN place - 1 ELSE place END,
+           CASE WHEN place = best % 256 THEN best // 256 ELSE token END
+    FROM contracted JOIN (
+        SELECT a.piece, min(rank * 256 + a.place) AS best
+        FROM contracted a
+        JOIN contracted b ON a.piece * 256 + a.place + 1 = b.piece * 256 + b.place
+        JOIN merges ON pair = a.token * 65536 + b.token
+        GROUP BY a.piece
+    ) USING (piece)
+    WHERE place <> best % 256 + 1
 )
-SELECT piece, token FROM contracted
-QUALIFY pass = max(pass) OVER (PARTITION BY piece)
+SELECT piece, token
+FROM contracted JOIN (SELECT piece, max(pass) AS pass FROM contracted GROUP BY piece) USING (piece, pass)
 ORDER BY piece, place
 """
 
