@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from sentiflow.llm.text import SPACE_CLASS, stored
 
@@ -44,7 +45,7 @@ def _position(first: Column, second: Column, seed: Column, size: Column) -> Colu
     return (first + second * seed) % F.lit(PRIME) % size
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def _seed(first: pd.Series, second: pd.Series) -> pd.Series:
     """Per bucket, the smallest multiplier that gives every digest its own slot."""
     def search(a: np.ndarray, b: np.ndarray) -> int:
