@@ -46,7 +46,7 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 DISTANCE = 2 * CHUNKS - 1
 #: Rows of a signature bucket, and shingles of a cluster, that one block holds.
 BUCKET_BLOCK = 4096
-CLUSTER_BLOCK = 1_000_000
+CLUSTER_BLOCK = 100_000
 
 MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SYMBOL_MIX = np.uint64(0xD6E8FEB86659FD93)
