@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_JOINED = 64
 #: Pieces a task remembers; the memory is emptied when full.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Characters encoded, and tokens decoded, at a time.
-ENCODED_AT_ONCE, DECODED_AT_ONCE = 2_000_000, 500_000
+ENCODED_AT_ONCE, DECODED_AT_ONCE = 1_000_000, 250_000
 
 #: A pair is one number, the left token * 65536 + the right one; a piece's best
 #: pair is one number too, rank * 256 + place.
