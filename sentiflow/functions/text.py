@@ -84,8 +84,13 @@ def rules_literal(rules: list[Rule]) -> Column:
 
 
 def lowercase(c: Column | str) -> Column:
-    """Unicode lower case; length, digits, punctuation and emoji are kept."""
-    return F.lower(_col(c))
+    """Unicode lower case, each character by itself; length, digits, punctuation and emoji are kept.
+
+    The two capitals that ``lower`` treats by context or turns into two
+    characters, U+0130 and U+03A3, are replaced before.
+    """
+    single = F.replace(F.replace(_col(c), F.lit("\u0130"), F.lit("i")), F.lit("\u03a3"), F.lit("\u03c3"))
+    return F.lower(single)
 
 
 def _bind(x: Column, body) -> Column:

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 KINDS = ("logistic_regression", "boosted_trees", "random_forest", "linear_svc")
 
-# Default hyperparameters. Word2Vec's training partition count defaults to
-# one per core, which trains several times faster than a single partition
-# at equal hold-out accuracy.
+# Default hyperparameters. Word2Vec trains in a fixed number of partitions: the
+# count is part of the model's definition, so it must not follow the cluster's
+# size. More partitions train faster on large corpora.
 WORD2VEC_DEFAULTS = dict(vectorSize=15, minCount=5, windowSize=5, maxIter=1, stepSize=0.025,
-                         maxSentenceLength=1000, seed=42)
+                         maxSentenceLength=1000, seed=42, numPartitions=8)
 CLASSIFIER_DEFAULTS = {
     "logistic_regression": dict(maxIter=10, regParam=0.3, elasticNetParam=0.8, threshold=0.5,
                                 standardization=True, fitIntercept=True),
@@ -61,12 +61,11 @@ def fit_word_vectors(sentences: DataFrame, tokens_col: str = "tokens", **overrid
     The vocabulary is every token, the empty token included, that occurs at
     least ``minCount`` times (at least once when ``minCount`` is 0). Spark
     builds the vocabulary on the driver; raise ``minCount`` and
-    ``numPartitions`` for very large corpora.
+    ``numPartitions`` for very large corpora. The model depends on the order
+    of the sentences (see ``training.shuffled``).
     """
     if overrides.get("minCount", WORD2VEC_DEFAULTS["minCount"]) < 1:
         overrides = {**overrides, "minCount": 1}
-    if "numPartitions" not in overrides:
-        overrides = {**overrides, "numPartitions": max(1, sentences.sparkSession.sparkContext.defaultParallelism)}
     return word2vec(tokens_col, **overrides).fit(sentences.select(tokens_col))
 
 

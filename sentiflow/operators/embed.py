@@ -8,11 +8,9 @@ applies, expressed as a distributed join so the vocabulary can be any size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiflow.operators.tokens import explode_tokens
@@ -22,8 +20,6 @@ from sentiflow.operators.tokens import explode_tokens
 # larger ones are shuffle-joined, where adaptive execution splits hot tokens.
 BROADCAST_VALUES = 32_000_000
 BROADCAST_WORDS = 2_000_000
-# Nearest-word search ships the whole matrix to every task; this bounds it.
-MAX_NEIGHBOUR_MATRIX_VALUES = 50_000_000
 
 
 def vector_size(vectors: DataFrame, vector_col: str = "vector") -> int:
@@ -73,49 +69,42 @@ def vocabulary_coverage(messages: DataFrame, vectors: DataFrame, key: str,
         F.when(F.col("n_tokens") > 0, F.col("n_known") / F.col("n_tokens")).otherwise(F.lit(None).cast("double")))
 
 
-def _neighbour_search(shared, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, matrix = shared.value
-        norms = np.linalg.norm(matrix, axis=1)
-        position = {w: i for i, w in enumerate(words)}
-        m = len(words)
-        for batch in batches:
-            rows = []
-            for w in batch["word"]:
-                i = position[w]
-                denom = norms * norms[i]
-                dots = matrix @ matrix[i]
-                sims = np.divide(dots, denom, out=np.zeros(m), where=denom > 0)
-                sims[i] = -np.inf
-                if m - 1 > k:
-                    # Every word at least as similar as the k-th best, ties included.
-                    kth = np.partition(sims, m - k)[m - k]
-                    candidates = np.nonzero(sims >= kth)[0]
-                else:
-                    candidates = np.arange(m)
-                best = sorted((j for j in candidates if j != i), key=lambda j: (-sims[j], words[j]))[:k]
-                rows.extend((w, words[j], float(sims[j]), rank) for rank, j in enumerate(best, start=1))
-            yield pd.DataFrame(rows, columns=["word", "neighbor", "similarity", "rank"])
-
-    return run
-
-
-def similar_words(vectors: DataFrame, k: int = 5, word_col: str = "word",
-                  vector_col: str = "vector") -> DataFrame:
+def _nearest_in_blocks(k: int):
+    """For two blocks of words, each word's k nearest in the other block (or in its own, for one block)."""
+    def search(group: pd.DataFrame) -> pd.DataFrame:
+        mine = group[group.block == group["first"]]
+        other = group[group.block == group["second"]]
+        rows = []
+        for words, others in [(mine, other)] + [(other, mine)] * bool((group["first"] != group["second"]).any()):
+            names = others.word.tolist()
+            matrix = np.array([np.asarray(v, dtype=np.float64) for v in others.vector])
+            norms = np.linalg.norm(matrix, axis=1)
+            for word, vector in zip(words.word, words.vector, strict=True):
+                scale = norms * np.linalg.norm(vector)
+                near = np.divide(matrix @ vector, scale, out=np.zeros(len(names)), where=scale > 0)
+                # every word at least as near as the k-th best, ties and the word itself included
+                least = np.partition(near, len(near) - k - 1)[len(near) - k - 1] if len(near) > k + 1 else -np.inf
+                best = sorted((-near[i], names[i]) for i in np.flatnonzero(near >= least) if names[i] != word)[:k]
+                rows += [(word, name, -distance) for distance, name in best]
+        return pd.DataFrame(rows, columns=["word", "neighbor", "similarity"])
+
+    return search
+
+
+def similar_words(vectors: DataFrame, k: int = 5, word_col: str = "word", vector_col: str = "vector",
+                  block_words: int = 4096) -> DataFrame:
     """Each word's k nearest other words by cosine similarity.
 
-    Exact search: the matrix (size-checked) is shipped once per task and each
-    task scores its share of words against it with NumPy, keeping only the k
-    best per word, so no word pairs are materialised or shuffled.
+    Exact search in blocks: words are dealt to blocks of about ``block_words``,
+    every two blocks meet in one task, and a task returns the k nearest words
+    it saw for each of its words. The best k of those remain.
     """
     vocab = vectors.select(F.col(word_col).alias("word"), F.col(vector_col).alias("vector"))
-    dims = vector_size(vocab, "vector")
-    n = vocab.count()
-    if n * max(dims, 1) > MAX_NEIGHBOUR_MATRIX_VALUES:
-        raise ValueError("embedding too large for exact nearest-word search")
-    local = vocab.toPandas()
-    words = local["word"].tolist()
-    matrix = np.array([np.asarray(v, dtype=np.float64) for v in local["vector"]]) if n else np.zeros((0, dims))
-    shared = vocab.sparkSession.sparkContext.broadcast((words, matrix))
-    return vocab.select("word").mapInPandas(
-        _neighbour_search(shared, k), "word string, neighbor string, similarity double, rank int")
+    blocks = -(-vocab.count() // block_words) or 1
+    paired = (vocab.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(blocks)).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+              .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}))
+    found = (paired.select("first", "second", "block", "word", "vector").groupBy("first", "second")
+             .applyInPandas(_nearest_in_blocks(k), "word string, neighbor string, similarity double"))
+    order = Window.partitionBy("word").orderBy(F.desc("similarity"), "neighbor")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

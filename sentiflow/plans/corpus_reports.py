@@ -55,9 +55,13 @@ def reason_counts(spark: SparkSession, routed_dir: str) -> DataFrame:
 
 
 def validate_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quarantined rows of the export: unparseable label, else null text."""
+    """Quarantined rows of the export: unparseable label, else null text.
+
+    The number of rows per reason is stored beside the routed rows.
+    """
     out_dir = scratch_path(spark, "validated-corpus")
     route_rows(tables.corpus(spark, base_dir), f"{out_dir}/rows")
+    reason_counts(spark, f"{out_dir}/rows").write.json(f"{out_dir}/counts")
     return read_quarantine(spark, f"{out_dir}/rows")
 
 

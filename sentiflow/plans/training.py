@@ -27,6 +27,8 @@ from sentiflow.sources import csv_files, tables
 DEFAULT_SEED = 42
 DEFAULT_SIZE = 15
 DEFAULT_KIND = "linear_svc"
+#: Partitions of the shuffled training rows; part of what makes a training run repeatable.
+TRAINING_PARTITIONS = 8
 
 
 @dataclass
@@ -49,6 +51,18 @@ def labelled_split(corpus: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
             .where(F.col("label").isNotNull() & F.col("text").isNotNull()))
 
 
+def shuffled(rows: DataFrame, seed: int = DEFAULT_SEED, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """The rows in a random order that depends only on the seed and the rows.
+
+    The export is ordered by label, and training on sentences in that order
+    would end on one class. Rows are dealt to partitions by a seeded hash of
+    their values and sorted by it.
+    """
+    draw = F.xxhash64(F.lit(seed), *rows.columns)
+    return (rows.withColumn("_draw", draw).repartition(partitions, "_draw")
+            .sortWithinPartitions("_draw", *[c for c in rows.columns if c in tables.CORPUS_COLUMNS]).drop("_draw"))
+
+
 def train_models(corpus: DataFrame, rules: TextRules, kinds: list[str], embedding_path: str,
                  classifier_paths: dict[str, str], size: int = DEFAULT_SIZE, seed: int = DEFAULT_SEED,
                  embedding: M.Word2VecModel | None = None, word2vec_params: dict | None = None) -> SavedModels:
@@ -59,7 +73,7 @@ def train_models(corpus: DataFrame, rules: TextRules, kinds: list[str], embeddin
     """
     for kind in kinds:
         M.check_kind(kind)
-    train = (tables.spread(labelled_split(corpus, seed)).where(F.col("split") == "train"))
+    train = shuffled(labelled_split(corpus, seed).where(F.col("split") == "train"), seed)
     sentences = with_tokens(train, rules).select("label", "tokens").persist(StorageLevel.MEMORY_AND_DISK)
     features = None
     try:
@@ -81,46 +95,29 @@ def load_saved(saved: SavedModels, kinds: list[str]):
     return embedding, {k: M.load_classifier(k, saved.classifiers[k]) for k in kinds}
 
 
-# Models trained by the jobs below, per session and table folder, so that the
-# scoring jobs reuse one training run instead of repeating it.
-_TRAINED: dict[tuple, SavedModels] = {}
-
+def trained_models(spark: SparkSession, base_dir: str, kinds: list[str], size: int = DEFAULT_SIZE,
+                   seed: int = DEFAULT_SEED, embedding_path: str | None = None,
+                   classifier_paths: dict[str, str] | None = None) -> SavedModels:
+    """Train and save an embedding and classifiers on a table folder's corpus.
 
-def _trained_key(spark: SparkSession, base_dir: str, size: int, seed: int) -> tuple:
-    return (id(spark.sparkContext), base_dir.rstrip("/"), size, seed)
+    Every call fits anew. Models go to the given paths, which must not exist,
+    else to new folders in the scratch space.
+    """
+    run_dir = scratch_path(spark, "models")
+    paths = {k: (classifier_paths or {}).get(k, f"{run_dir}/{k}") for k in kinds}
+    return train_models(tables.corpus(spark, base_dir), text_rules(spark, base_dir), kinds,
+                        embedding_path or f"{run_dir}/embedding", paths, size, seed)
 
 
-def trained_models(spark: SparkSession, base_dir: str, kinds: list[str], size: int = DEFAULT_SIZE,
-                   seed: int = DEFAULT_SEED) -> SavedModels:
-    """Saved models for a table folder, training whatever is still missing."""
-    key = _trained_key(spark, base_dir, size, seed)
-    saved = _TRAINED.get(key)
-    missing = [k for k in kinds if saved is None or k not in saved.classifiers]
-    if saved is not None and not missing:
-        return saved
-    rules = text_rules(spark, base_dir)
-    run_dir = scratch_path(spark, "models")
-    corpus = tables.corpus(spark, base_dir)
-    paths = {k: f"{run_dir}/{k}" for k in missing}
-    if saved is None:
-        saved = train_models(corpus, rules, missing, f"{run_dir}/embedding", paths, size, seed)
-    else:
-        extra = train_models(corpus, rules, missing, saved.embedding, paths, size, seed,
-                             embedding=M.load_embedding(saved.embedding))
-        saved.classifiers.update(extra.classifiers)
-    _TRAINED[key] = saved
-    return saved
-
-
-def _holdout_predictions(spark: SparkSession, base_dir: str, kinds: list[str]) -> DataFrame:
-    saved = trained_models(spark, base_dir, kinds)
+def _holdout_predictions(spark: SparkSession, base_dir: str, kinds: list[str], saved: SavedModels) -> DataFrame:
     embedding, classifiers = load_saved(saved, kinds)
     holdout = tables.spread(tables.holdout(spark, base_dir))
     return score_messages(holdout, text_rules(spark, base_dir), embedding, classifiers)
 
 
-def _fit_one(spark: SparkSession, base_dir: str, kind: str, score_name: str) -> DataFrame:
-    scored = _holdout_predictions(spark, base_dir, [kind])
+def _fit_one(spark: SparkSession, base_dir: str, kind: str, score_name: str,
+             saved: SavedModels | None = None) -> DataFrame:
+    scored = _holdout_predictions(spark, base_dir, [kind], saved or trained_models(spark, base_dir, [kind]))
     return scored.select("line_no", F.col(f"prediction_{kind}").alias("prediction"),
                          F.col(f"score_{kind}").alias(score_name))
 
@@ -145,23 +142,18 @@ def fit_linear_svc(spark: SparkSession, base_dir: str) -> DataFrame:
     return _fit_one(spark, base_dir, "linear_svc", "margin")
 
 
-def train_classifier(spark: SparkSession, base_dir: str, kind: str = DEFAULT_KIND,
-                     size: int = DEFAULT_SIZE) -> DataFrame:
+def train_classifier(spark: SparkSession, base_dir: str, kind: str = DEFAULT_KIND, size: int = DEFAULT_SIZE,
+                     embedding_path: str | None = None, classifier_path: str | None = None) -> DataFrame:
     """Whole training job for one classifier; hold-out predictions.
 
-    Writes the embedding and the classifier to two new directories, reloads
-    both and scores every hold-out row (null text scores as an empty message).
+    Shuffles and splits the export, writes the embedding and the classifier
+    to two new directories (the given paths, else scratch space; existing
+    ones are never overwritten), reloads both and scores every hold-out row
+    (null text scores as an empty message).
     """
-    rules = text_rules(spark, base_dir)
-    run_dir = scratch_path(spark, f"train-{kind}")
-    saved = train_models(tables.corpus(spark, base_dir), rules, [kind], f"{run_dir}/embedding",
-                         {kind: f"{run_dir}/{kind}"}, size)
-    # Later scoring jobs on the same tables reuse these models.
-    _TRAINED.setdefault(_trained_key(spark, base_dir, size, DEFAULT_SEED),
-                        SavedModels(saved.embedding, dict(saved.classifiers), size))
-    embedding, classifiers = load_saved(saved, [kind])
-    holdout = tables.spread(tables.holdout(spark, base_dir))
-    scored = score_messages(holdout, rules, embedding, classifiers)
+    saved = trained_models(spark, base_dir, [kind], size, embedding_path=embedding_path,
+                           classifier_paths={kind: classifier_path} if classifier_path else None)
+    scored = _holdout_predictions(spark, base_dir, [kind], saved)
     return scored.select("line_no", F.col(f"prediction_{kind}").alias("prediction"))
 
 
@@ -169,26 +161,32 @@ def train_all_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """One embedding, four classifiers on the same features; every model's
     hold-out predictions (one row per line and model)."""
     kinds = list(M.KINDS)
-    scored = _holdout_predictions(spark, base_dir, kinds)
+    scored = _holdout_predictions(spark, base_dir, kinds, trained_models(spark, base_dir, kinds))
     return long_form(scored, ["line_no"], kinds).select("line_no", "model", "prediction")
 
 
-def evaluate_saved_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the five saved models, score the labelled hold-out rows once and
-    report per-model, per-label confusion counts, precision, recall and F1."""
-    kinds = list(M.KINDS)
+def evaluate_saved_models(spark: SparkSession, base_dir: str, saved: SavedModels | None = None) -> DataFrame:
+    """Load saved models, score the labelled hold-out rows once and report
+    per-model, per-label confusion counts, precision, recall and F1.
+
+    ``saved`` names the model directories; without it, all four classifiers
+    are trained first."""
+    kinds = list(saved.classifiers) if saved else list(M.KINDS)
     holdout = tables.holdout(spark, base_dir).withColumn("label", binarize_label("target").cast("double"))
     holdout = tables.spread(holdout.where(F.col("label").isNotNull()))
-    saved = trained_models(spark, base_dir, kinds)
+    saved = saved or trained_models(spark, base_dir, kinds)
     embedding, classifiers = load_saved(saved, kinds)
     scored = score_messages(holdout, text_rules(spark, base_dir), embedding, classifiers)
     pairs = long_form(scored, ["line_no", "label"], kinds)
     return metrics.compare_models(pairs).drop("accuracy")
 
 
-def predict_batch(spark: SparkSession, base_dir: str, kind: str = DEFAULT_KIND) -> DataFrame:
-    """Score every feed line as a table with a saved embedding and classifier."""
-    saved = trained_models(spark, base_dir, [kind])
+def predict_batch(spark: SparkSession, base_dir: str, kind: str = DEFAULT_KIND,
+                  saved: SavedModels | None = None) -> DataFrame:
+    """Score every feed line as a table with a saved embedding and classifier.
+
+    ``saved`` names the model directories; without it, models are trained first."""
+    saved = saved or trained_models(spark, base_dir, [kind])
     embedding, classifiers = load_saved(saved, [kind])
     lines = tables.spread(tables.feed(spark, base_dir).select("line_id", "batch_no", "line"))
     scored = score_messages(lines, text_rules(spark, base_dir), embedding, classifiers, text_col="line")
@@ -203,10 +201,12 @@ def class_counts_by_batch(scored: DataFrame, prediction_col: str = "prediction")
                  F.count(F.when(F.col(prediction_col) == 0.0, 1)).alias("negative")))
 
 
-def score_feed_table(spark: SparkSession, base_dir: str, kind: str = DEFAULT_KIND) -> DataFrame:
+def score_feed_table(spark: SparkSession, base_dir: str, kind: str = DEFAULT_KIND,
+                     saved: SavedModels | None = None) -> DataFrame:
     """Back-fill: batch-score the non-empty feed lines and count classes per
-    micro-batch, as the live stream would have reported them."""
-    saved = trained_models(spark, base_dir, [kind])
+    micro-batch, as the live stream would have reported them. ``saved`` names
+    the model directories; without it, models are trained first."""
+    saved = saved or trained_models(spark, base_dir, [kind])
     embedding, classifiers = load_saved(saved, [kind])
     lines = prepare.filter_nonempty(tables.feed(spark, base_dir).select("line_id", "batch_no", "line"), "line")
     scored = score_messages(tables.spread(lines), text_rules(spark, base_dir), embedding, classifiers,
@@ -218,9 +218,12 @@ def fit_word_vectors(spark: SparkSession, base_dir: str, size: int = DEFAULT_SIZ
     """Fit word vectors on all usable labelled messages, save the model and
     return its vocabulary read back from the saved directory."""
     rules = text_rules(spark, base_dir)
-    rows = labelled_split(tables.corpus(spark, base_dir))
-    sentences = with_tokens(tables.spread(rows), rules).select("tokens")
-    model = M.fit_word_vectors(sentences, vectorSize=size, minCount=min_count)
+    rows = shuffled(labelled_split(tables.corpus(spark, base_dir)))
+    sentences = with_tokens(rows, rules).select("tokens").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = M.fit_word_vectors(sentences, vectorSize=size, minCount=min_count)
+    finally:
+        sentences.unpersist()
     path = f"{scratch_path(spark, 'word-vectors')}/embedding"
     M.save_model(model, path)
     return M.word_vectors_table(M.load_embedding(path))

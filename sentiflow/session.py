@@ -68,6 +68,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/sentiflow-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with ``*``, on any file system Spark can read."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().toString() for status in fs.globStatus(hpath) or []]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can read."""
     jvm = spark.sparkContext._jvm

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from sentiflow.functions.cleaner import TextRules
 from sentiflow.ml import models as M
@@ -44,13 +43,6 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _read_parquet_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    try:
-        return sinks.read_parquet_batches(spark, out_dir)
-    except AnalysisException:
-        return _empty(spark, schema + ", batch_id int")
-
-
 # -- lines -------------------------------------------------------------------
 
 def start_line_archive(lines: DataFrame, out_dir: str, checkpoint: str,
@@ -87,7 +79,7 @@ def start_preview(lines: DataFrame, out_dir: str, checkpoint: str, n: int = 1,
 
 
 def read_preview(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_parquet_batches(spark, out_dir, "batch_no bigint, line_id bigint, line string").select(
+    return sinks.read_parquet_batches(spark, out_dir, "batch_no bigint, line_id bigint, line string").select(
         "batch_no", "line_id", "line")
 
 
@@ -127,10 +119,8 @@ def start_csv_output(rows: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_csv_output(spark: SparkSession, out_dir: str, schema: str = "text string, prediction double") -> DataFrame:
-    try:
-        return sinks.read_csv_batches(spark, out_dir, schema)
-    except AnalysisException:
-        return _empty(spark, schema)
+    paths = sinks.all_committed(spark, out_dir)
+    return csv_files.read_csv_lossless(spark, paths, schema) if paths else _empty(spark, schema)
 
 
 def write_by_arrival_batch(rows: DataFrame, target: str) -> None:
@@ -149,13 +139,10 @@ def start_nonempty_output(lines: DataFrame, out_dir: str, checkpoint: str,
 
 def read_nonempty_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows written per arrival batch, from the output folder itself."""
-    try:
-        written = (spark.read.option("basePath", out_dir)
-                   .schema("line_id bigint, line string, batch_id int, batch_no bigint")
-                   .csv(f"{out_dir.rstrip('/')}/batch_id=*", header=False, quote='"', escape='"',
-                        multiLine=True, nullValue=""))
-    except AnalysisException:
+    paths = sinks.all_committed(spark, out_dir)
+    if not paths:
         return _empty(spark, "batch_no bigint, rows bigint")
+    written = csv_files.read_csv_lossless(spark, paths, "line_id bigint, line string, batch_no bigint", out_dir)
     return written.groupBy("batch_no").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -180,7 +167,7 @@ def start_batch_volume(lines: DataFrame, out_dir: str, checkpoint: str,
 def read_batch_volume(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = ("batch_no bigint, lines bigint, empty_lines bigint, blank_lines bigint, "
               "repeated_lines bigint, no_sent_at bigint")
-    return _read_parquet_batches(spark, out_dir, schema).drop("batch_id")
+    return sinks.read_parquet_batches(spark, out_dir, schema).drop("query_id", "batch_id")
 
 
 def sent_minute_counts(lines: DataFrame, allowance: str = "10 minutes") -> DataFrame:
@@ -212,8 +199,8 @@ def start_sent_minute_counts(lines: DataFrame, out_dir: str, checkpoint: str, al
 def read_sent_minute_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Final count per send minute: the latest update of each state group,
     summed over the groups of that minute."""
-    updates = _read_parquet_batches(spark, out_dir, "clock_start timestamp, window_start timestamp, lines bigint")
-    latest = Window.partitionBy("clock_start", "window_start").orderBy(F.desc("batch_id"))
+    updates = sinks.read_parquet_batches(spark, out_dir, "clock_start timestamp, window_start timestamp, lines bigint")
+    latest = Window.partitionBy("query_id", "clock_start", "window_start").orderBy(F.desc("batch_id"))
     final = updates.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
     return final.groupBy("window_start").agg(F.sum("lines").alias("lines"))
 
@@ -234,7 +221,7 @@ def start_sentiment_by_batch(lines: DataFrame, rules: TextRules, embedding, kind
 
 
 def read_sentiment_by_batch(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = _read_parquet_batches(spark, out_dir, "batch_no bigint, lines bigint, positive bigint, negative bigint")
+    parts = sinks.read_parquet_batches(spark, out_dir, "batch_no bigint, lines bigint, positive bigint, negative bigint")
     return parts.groupBy("batch_no").agg(F.sum("lines").alias("lines"), F.sum("positive").alias("positive"),
                                          F.sum("negative").alias("negative"))
 

@@ -89,3 +89,23 @@ def test_equal_lines_equal_predictions_and_empty_is_zero_vector(spark, medium, t
               for r in score_messages(lines, rules, embedding, classifiers, "line").collect()}
     assert scored[1] == scored[2]
     assert scored[3] == scored[4] == scored[5] == scored[6]
+
+
+def test_training_order_depends_on_seed_and_rows_only(spark):
+    # Made-up rows ordered by label, as the export is.
+    rows = [(i // 50, f"text {i}") for i in range(100)]
+    orders = []
+    for data, parts in ((rows, 1), (rows[::-1], 7)):
+        df = spark.createDataFrame(data, "label int, text string").repartition(parts)
+        orders.append([r.text for r in training.shuffled(df).collect()])
+    assert orders[0] == orders[1] != [t for _, t in rows]
+    assert training.shuffled(spark.createDataFrame(rows, "label int, text string"), seed=1).first().text != orders[0][0]
+
+
+def test_training_job_uses_its_paths_and_fits_every_time(spark, small, tmp_path):
+    paths = [{"embedding_path": str(tmp_path / f"e{i}"), "classifier_path": str(tmp_path / f"c{i}")} for i in (0, 1)]
+    lines = {training.train_classifier(spark, small, **p).count() for p in paths}
+    assert all((tmp_path / name / "metadata").exists() for name in ("e0", "c0", "e1", "c1"))
+    assert lines == {tables.holdout(spark, small).count()}
+    with pytest.raises(Exception, match="exist"):
+        training.train_classifier(spark, small, **paths[0])

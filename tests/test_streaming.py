@@ -1,8 +1,8 @@
 """Streams replayed from landed files: batch boundaries, empty batches,
 lossless CSV output, exactly-once restarts and agreement with batch scoring."""
 
-import os
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,12 +51,9 @@ def test_csv_output_skips_empty_batches_and_survives_restart(spark, tmp_path):
     back = jobs.read_csv_output(spark, out)
     assert sorted(r.text for r in back.collect()) == sorted(
         ["good morning all", "what a bad day", "   ", "@only", "so happy", "so happy", 'hello, "friend"'])
-    batch_dirs = [d for d in os.listdir(out) if d.startswith("batch_id=")]
-    assert len(batch_dirs) == 3
-    for d in batch_dirs:
-        for f in os.listdir(os.path.join(out, d)):
-            if f.startswith("part-"):
-                assert os.path.getsize(os.path.join(out, d, f)) > 0
+    parts = list(Path(out).glob("query_id=*/batch_id=*/attempt=*/part-*"))
+    assert len({p.parent.parent for p in parts}) == 3
+    assert all(p.stat().st_size > 0 for p in parts)
     rows_again = sources.landed_lines(spark, landing).where(F.length("line") > 0).select(
         F.col("line").alias("text"), F.lit(1.0).alias("prediction"))
     finish(jobs.start_csv_output(rows_again, out, ckpt, AVAILABLE_NOW))
@@ -72,7 +69,26 @@ def test_retried_batch_is_not_written_twice(spark, tmp_path):
     handler(batch, 0)
     handler(spark.createDataFrame([], "text string, prediction double"), 1)
     assert jobs.read_csv_output(spark, out).count() == 1
-    assert sorted(os.listdir(out)) == ["batch_id=0"]
+    assert [p.name for p in Path(out).glob("query_id=*/batch_id=*")] == ["batch_id=0"]
+
+
+def test_half_written_batch_is_written_anew_and_ignored(spark, tmp_path):
+    from sentiflow.streaming import sinks
+    out = str(tmp_path / "out")
+    half = Path(sinks.batch_folder(spark, out, 0)) / "attempt=cut"
+    half.mkdir(parents=True)
+    (half / "part-0.csv").write_text("lost,1.0\n")  # made-up remains of a crash: rows without _SUCCESS
+    sinks.idempotent_batches(out, sinks.write_csv)(spark.createDataFrame([("a", 1.0)], "text string, prediction double"), 0)
+    assert [r.text for r in jobs.read_csv_output(spark, out).collect()] == ["a"]
+
+
+def test_new_checkpoint_adds_its_rows_to_the_same_output(spark, tmp_path):
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    land(spark, landing, BATCHES[:1])
+    for run in ("first", "second"):
+        rows = sources.landed_lines(spark, landing).select(F.col("line").alias("text"), F.lit(1.0).alias("prediction"))
+        finish(jobs.start_csv_output(rows, out, str(tmp_path / run), AVAILABLE_NOW))
+    assert jobs.read_csv_output(spark, out).count() == 2 * len(BATCHES[0])
 
 
 def test_monitors(spark, tmp_path):

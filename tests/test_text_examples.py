@@ -9,11 +9,11 @@ from sentiflow.functions.rules import Rule, order_rules
 # Example messages made up for the test: (input, cleaner keeping stop words,
 # production cleaner); None where not pinned.
 CASES = [
-    ("@user when a father is dysfunctional", "when a father is dysfunctional", None),
+    ("@someone while the bakery is closed", "while the bakery is closed", None),
     ("@user @user thanks for #lyft", "thanks for lyft", None),
     ("we won!!! love the land!!!", "we won love the land", None),
     ("i love u take with u all the time", "i love you take with you all the time", None),
-    ("[2/2] huge fan fare and big talking before", "huge fan fare and big talking before", None),
+    ("[3/4] cheap train seats and long queues", "cheap train seats and long queues", None),
     ("look here https://test.com", "look here", None),
     ("lol that was fun lol", "lol that was fun lol", "lol fun lol"),
     ("nice day :)", "nice day", "nice day"),
@@ -109,3 +109,9 @@ def test_vector_to_string(spark):
 def test_join_tokens(spark):
     df = spark.createDataFrame([(["a", "b"],), ([],), ([""],), (None,)], "t array<string>")
     assert [r[0] for r in df.select(X.join_tokens("t")).collect()] == ["a b", "", "", ""]
+
+
+def test_lower_case_keeps_every_character(spark):
+    # Made-up words with the two capitals whose lower case depends on context or length.
+    row = spark.createDataFrame([("\u0130ZM\u0130R \u039f\u0394\u039f\u03a3",)], "text string").select(X.lowercase("text")).first()
+    assert row[0] == "izmir \u03bf\u03b4\u03bf\u03c3"
