@@ -3,8 +3,8 @@
 Tokens are counted per source, each source gets a target number of tokens
 from its weight, and target / available is the source's repetition rate. A
 document is taken floor(rate) times, plus once more with a probability equal
-to the fraction. The draw is a hash of the document's id and a seed, so a
-rerun or a retried task takes the same documents.
+to the fraction. The draw is a hash of the document's id and its source's
+seed, so a rerun or a retried task takes the same documents.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from sentiflow.llm.text import stored, word_count
 
 #: No source is repeated more often than this.
 MAX_REPEATS = 3
+#: Seeds tried per source.
+DRAWS = 32
 
 
 def source_targets(sizes: DataFrame, weight: Column, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -47,13 +49,40 @@ def repeating_weights(length: int = 3) -> Column:
     return (F.row_number().over(order) - 1) % length + 1
 
 
-def copies(target: Column, size: Column, seed: int) -> Column:
+def copies(target: Column, size: Column, seed: Column) -> Column:
     """How often a document is taken when its source has ``size`` tokens and a ``target``."""
     rate = F.when(size > 0, target / size).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(2.0**53)
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", seed), 11) / F.lit(2.0**53)
     return (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("long")
 
 
+def source_plan(sizes: DataFrame, seed: int = 20) -> DataFrame:
+    """One row per source: source, source_size, weight, target, and the seed its documents are drawn with.
+
+    ``sizes`` holds doc_id, source and size. A few very long documents can
+    carry one draw far from the target, so each source is drawn with DRAWS
+    seeds and keeps the one whose words come nearest.
+    """
+    targets = stored(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")),
+                                    repeating_weights()), "source-targets")
+    seeds = F.explode(F.sequence(F.lit(seed), F.lit(seed + DRAWS - 1))).alias("seed")
+    drawn = _with_source(sizes, targets).select("source", "doc_id", "size", "source_size", "target", seeds)
+    words = F.sum(copies(F.col("target"), F.col("source_size"), F.col("seed")) * F.col("size"))
+    nearest = (drawn.groupBy("source", "target", "seed").agg(words.alias("words"))
+               .groupBy("source").agg(F.min_by("seed", F.struct(F.abs(F.col("words") - F.col("target")), "seed")).alias("seed")))
+    return stored(_with_source(nearest, targets), "source-plan")
+
+
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the columns of a table with one row per source; a null source matches itself."""
+    named = sources.withColumnRenamed("source", "planned_source")
+    return rows.join(named, F.col("source").eqNullSafe(F.col("planned_source"))).drop("planned_source")
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    return stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
+
+
 def plan_mix(docs: DataFrame, seed: int = 20) -> DataFrame:
     """One row per document: its size in words, its source's size and target, and the words taken.
 
@@ -61,22 +90,19 @@ def plan_mix(docs: DataFrame, seed: int = 20) -> DataFrame:
     source of its own; repeated rows are drawn alike; an empty table gives an
     empty result.
     """
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
-    per_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(per_source, repeating_weights())
-    return (sizes.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-            .select("doc_id", "size", "source_size", "target",
-                    copies(F.col("target"), F.col("source_size"), seed).alias("copies"))
+    sizes = _sizes(docs)
+    taken = copies(F.col("target"), F.col("source_size"), F.col("seed"))
+    return (_with_source(sizes, source_plan(sizes, seed))
+            .select("doc_id", "size", "source_size", "target", taken.alias("copies"))
             .withColumn("taken", F.col("copies") * F.col("size")))
 
 
 def mix(docs: DataFrame, seed: int = 20) -> DataFrame:
     """The mixed corpus: each document as many times as ``plan_mix`` takes it."""
-    per_source = (docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size")))
-    targets = (source_targets(stored(per_source, "source-sizes"), repeating_weights())
-               .withColumnsRenamed({"source": "mix_source", "source_size": "mix_size", "target": "mix_target"})
-               .drop("weight"))
-    taken = copies(F.col("mix_target"), F.col("mix_size"), seed)
-    return (docs.join(targets, F.col("source").eqNullSafe(F.col("mix_source")))
+    plan = source_plan(_sizes(docs), seed).select(
+        F.col("source").alias("mix_source"),
+        F.struct("source_size", "target", "seed").alias("mix_plan"))
+    taken = copies(F.col("mix_plan.target"), F.col("mix_plan.source_size"), F.col("mix_plan.seed"))
+    return (docs.join(plan, F.col("source").eqNullSafe(F.col("mix_source")))
             .withColumn("mix_copy", F.explode(F.array_repeat(F.lit(1), taken.cast("int"))))
             .select(*[docs[c] for c in docs.columns]))
