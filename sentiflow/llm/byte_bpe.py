@@ -16,7 +16,8 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_JOINED = 64
-#: Pieces a task remembers; the memory is emptied when full.
-REMEMBERED = 200_000
+#: Pieces a task remembers. Half of them are forgotten when it is full: those not seen for longest.
+REMEMBERED = 400_000
 #: Characters encoded, and tokens decoded, at a time.
 ENCODED_AT_ONCE, DECODED_AT_ONCE = 1_000_000, 250_000
 
@@ -72,18 +73,24 @@ class Codec:
     def __init__(self, ranks: bytes) -> None:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if rank}
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.database, self.tables = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"}), set()
+        self.pattern, self.known, self.older = regex.compile(PATTERN), {}, {}
+
+    def _table(self, name: str, columns: Callable[[], dict]) -> None:
+        """Create a table at its first use; a task that only encodes or only decodes needs one of two."""
+        if name not in self.tables:
+            self.database.register("source", pa.table(columns()))
+            self.database.execute(f"CREATE TABLE {name} AS SELECT * FROM source")
+            self.database.unregister("source")
+            self.tables.add(name)
+
+    def _merges(self) -> dict:
         pairs = [(self.ranks[t[:i]] * 65536 + self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                  for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
-        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
-        self._table("merges", pair=np.array([p for p, _ in pairs]), rank=np.array([r for _, r in pairs]))
-        self._table("vocabulary", token=np.array(list(self.ranks.values())), bytes=[t.hex() for t in self.ranks])
-        self.pattern, self.known = regex.compile(PATTERN), {}
+        return {"pair": np.array([p for p, _ in pairs]), "rank": np.array([r for _, r in pairs])}
 
-    def _table(self, name: str, **columns) -> None:
-        source = pa.table(columns)
-        self.database.register("source", source)
-        self.database.execute(f"CREATE TABLE {name} AS SELECT * FROM source")
-        self.database.unregister("source")
+    def _vocabulary(self) -> dict:
+        return {"token": np.array(list(self.ranks.values())), "bytes": [t.hex() for t in self.ranks]}
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces that are not known yet."""
@@ -98,6 +105,7 @@ class Codec:
                 joined.append((piece, data))
         if not joined:
             return
+        self._table("merges", self._merges)
         lengths = np.array([len(data) for _, data in joined])
         begin = np.cumsum(lengths) - lengths
         self.database.register("byte_tokens", pa.table({
@@ -105,9 +113,10 @@ class Codec:
             "place": np.arange(lengths.sum()) - np.repeat(begin, lengths),
             "token": self.bytes[np.frombuffer(b"".join(data for _, data in joined), dtype=np.uint8)]}))
         result = self.database.execute(CONTRACT).fetchnumpy()
-        cuts = np.flatnonzero(np.diff(result["piece"])) + 1
-        for (piece, _), ids in zip(joined, np.split(result["token"], cuts), strict=True):
-            self.known[piece] = tuple(ids.tolist())
+        ids = result["token"].tolist()
+        cuts = [0, *(np.flatnonzero(np.diff(result["piece"])) + 1).tolist(), len(ids)]
+        for (piece, _), begin, end in zip(joined, cuts[:-1], cuts[1:], strict=True):
+            self.known[piece] = tuple(ids[begin:end])
 
     def _merge_long(self, data: bytes) -> tuple[int, ...]:
         parts: list[bytes | None] = [data[i:i + 1] for i in range(len(data))]
@@ -136,17 +145,19 @@ class Codec:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         split = [self.pattern.findall(text) for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn([piece for piece in dict.fromkeys(p for pieces in split for p in pieces) if piece not in self.known])
+        if len(self.known) > REMEMBERED // 2:
+            self.known, self.older = {}, self.known
+        pieces = set(chain.from_iterable(split)) - self.known.keys()
+        self.known.update((piece, self.older[piece]) for piece in pieces & self.older.keys())
+        self._learn(list(pieces - self.older.keys()))
         ids, ends = [], [0]
         for pieces in split:
-            for piece in pieces:
-                ids += self.known[piece]
+            ids.extend(chain.from_iterable(map(self.known.__getitem__, pieces)))
             ends.append(len(ids))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
+        self._table("vocabulary", self._vocabulary)
         lengths = np.diff(ids.offsets.to_numpy())
         self.database.register("tokens", pa.table({
             "text": np.repeat(np.arange(len(ids)), lengths), "place": np.arange(lengths.sum()), "token": ids.flatten()}))
