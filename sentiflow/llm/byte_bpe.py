@@ -147,9 +147,10 @@ class Codec:
         split = [self.pattern.findall(text) for text in texts]
         if len(self.known) > REMEMBERED // 2:
             self.known, self.older = {}, self.known
-        pieces = set(chain.from_iterable(split)) - self.known.keys()
-        self.known.update((piece, self.older[piece]) for piece in pieces & self.older.keys())
-        self._learn(list(pieces - self.older.keys()))
+        pieces = set(chain.from_iterable(split)).difference(self.known)
+        unseen = pieces.difference(self.older)
+        self.known.update((piece, self.older[piece]) for piece in pieces - unseen)
+        self._learn(list(unseen))
         ids, ends = [], [0]
         for pieces in split:
             ids.extend(chain.from_iterable(map(self.known.__getitem__, pieces)))
