@@ -19,7 +19,8 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.util import DefaultParamsReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KINDS = ("logistic_regression", "boosted_trees", "random_forest", "linear_svc")
@@ -125,5 +126,14 @@ def load_embedding(path: str) -> Word2VecModel:
     return Word2VecModel.load(path)
 
 
+def saved_kind(spark: SparkSession, path: str) -> str:
+    """The kind of classifier that a directory holds."""
+    saved = DefaultParamsReader.loadMetadata(path, spark)["class"].rsplit(".", 1)[-1]
+    kinds = {model.__name__: kind for kind, model in _MODELS.items()}
+    if saved not in kinds:
+        raise ValueError(f"{path} holds a {saved}, not a classifier")
+    return kinds[saved]
+
+
 def load_classifier(kind: str, path: str):
     return _MODELS[check_kind(kind)].load(path)

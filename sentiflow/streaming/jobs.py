@@ -146,6 +146,51 @@ def read_nonempty_output(spark: SparkSession, out_dir: str) -> DataFrame:
     return written.groupBy("batch_no").agg(F.count(F.lit(1)).alias("rows"))
 
 
+# -- bare text lines -----------------------------------------------------------
+
+def line_volume(batch: DataFrame) -> DataFrame:
+    """One row for a micro-batch with lines: all, empty, blank and repeated ones."""
+    return batch.agg(F.count(F.lit(1)).alias("lines"),
+                     F.count(F.when(F.length("line") == 0, 1)).alias("empty_lines"),
+                     F.count(F.when(is_blank(F.col("line")), 1)).alias("blank_lines"),
+                     (F.count(F.lit(1)) - F.countDistinct("line")).alias("repeated_lines")).where("lines > 0")
+
+
+def start_message_archive(lines: DataFrame, rules: TextRules, out_dir: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Archive a stream that carries only ``line``, such as a socket's.
+
+    Every micro-batch adds its lines with their tokens to ``lines``, its counts
+    to ``volume`` and its first record to ``preview``, three folders of
+    ``out_dir``. Each part is written once, also when the batch is retried.
+    """
+    parts = [sinks.idempotent_batches(f"{out_dir}/{name}", sinks.write_parquet, prepare=prepare)
+             for name, prepare in (("lines", lambda b: b.select("line", rules.tokens("line").alias("tokens"))),
+                                   ("volume", line_volume), ("preview", lambda b: b.select("line").limit(1)))]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for part in parts:
+                part(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _foreach(lines.select("line"), handle, checkpoint, trigger)
+
+
+def read_message_archive(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All archived lines with the number of the micro-batch that brought them."""
+    stored = sinks.read_parquet_batches(spark, f"{out_dir}/lines", "line string, tokens array<string>")
+    return stored.select(F.col("batch_id").cast("bigint").alias("batch_id"), "line", "tokens")
+
+
+def read_message_volume(spark: SparkSession, out_dir: str) -> DataFrame:
+    counts = ["lines", "empty_lines", "blank_lines", "repeated_lines"]
+    stored = sinks.read_parquet_batches(spark, f"{out_dir}/volume", ", ".join(f"{c} bigint" for c in counts))
+    return stored.select("query_id", F.col("batch_id").cast("bigint").alias("batch_id"), *counts)
+
+
 # -- monitors ----------------------------------------------------------------
 
 def batch_volume(batch: DataFrame) -> DataFrame:
