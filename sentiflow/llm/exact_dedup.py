@@ -28,12 +28,12 @@ KEYS_PER_BUCKET = 4
 PRIME = 2**31 - 1
 
 
-def digests(docs: DataFrame) -> DataFrame:
-    """doc_id, the text's length in code points and its SHA-256 without white space."""
+def digests(docs: DataFrame, *others: str) -> DataFrame:
+    """doc_id, the text's length in code points, its SHA-256 without white space, and ``others``."""
     text = F.coalesce("text", F.lit(""))
     return docs.select(
         "doc_id", F.length(text).cast("long").alias("length"),
-        F.unhex(F.sha2(F.regexp_replace(text, SPACE_CLASS + "+", ""), 256)).alias("digest"))
+        F.unhex(F.sha2(F.regexp_replace(text, SPACE_CLASS + "+", ""), 256)).alias("digest"), *others)
 
 
 def _word(digest: Column, at: int) -> Column:
@@ -142,7 +142,16 @@ def _marked(rows: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, one row each, with all their columns."""
-    staying = mark_copies(docs).where("kept").select(F.col("doc_id").alias("staying_id")).distinct()
-    return (docs.join(staying, F.col("doc_id").eqNullSafe(F.col("staying_id")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    """One document of each text, with all its columns: the one that ``mark_copies`` keeps.
+
+    Documents are told apart by doc_id and text together, so missing or
+    repeated ids lose no text.
+    """
+    rows = stored(digests(docs), "text-digests")
+    staying = (look_up(rows, build_index(rows)).where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+               .groupBy("digest", F.col("doc_id").alias("staying_id")).agg(F.max("length").alias("longest")))
+    text = digests(docs.select("doc_id", "text", F.struct("*").alias("document")), "document")
+    return (text.join(staying.withColumnRenamed("digest", "staying_digest"),
+                      (F.col("digest") == F.col("staying_digest")) & (F.col("length") == F.col("longest"))
+                      & F.col("doc_id").eqNullSafe(F.col("staying_id")), "left_semi")
+            .dropDuplicates(["digest"]).select("document.*"))

@@ -17,6 +17,9 @@ The work runs in four steps:
 3. Within a cluster, links are confirmed on the full shingle sets.
 4. Components of confirmed links are the groups; the smallest doc_id stays.
 
+Nodes have numbers of their own, and documents are told apart by doc_id and
+text together: ids may be missing or repeated.
+
 A task searches a bucket or cluster from node to node and sets aside what it
 has reached, so it returns a tree of links, never all pairs. Buckets and
 clusters too large for one task are cut into blocks, and every two blocks meet
@@ -66,18 +69,27 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(48)).astype(np.uint16)
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """doc_id, the SHA-256 of the text, and the text."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_sha().alias("text_sha"), "text")
+
+
+def _text_sha() -> Column:
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
 def sketch(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, a digest of the shingle set and its signature; null for empty sets."""
+    """doc_id, text_sha, n_shingles, a digest of the shingle set and its signature; null for empty sets."""
     def start():
-        def row(doc_id, text):
+        def row(doc_id, text_sha, text):
             hashes = shingles(text)
             if not len(hashes):
-                return doc_id, 0, None, None
-            return doc_id, len(hashes), hashlib.blake2b(hashes.tobytes(), digest_size=16).digest(), signature(hashes).tobytes()
+                return doc_id, text_sha, 0, None, None
+            digest = hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
+            return doc_id, text_sha, len(hashes), digest, signature(hashes).tobytes()
         return row
 
-    return map_rows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"),
-                    "doc_id long, n_shingles long, digest binary, signature binary", start)
+    return map_rows(_named(docs), "doc_id long, text_sha binary, n_shingles long, digest binary, signature binary", start)
 
 
 def _in_block_pairs(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
@@ -160,8 +172,8 @@ def near_signatures(nodes: DataFrame) -> DataFrame:
 def confirmed_links(docs: DataFrame, clusters: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Links (a, b) that connect all documents of a cluster with similar shingle sets.
 
-    ``clusters`` holds node, component and n_shingles; a node is the doc_id
-    whose text stands for it.
+    ``clusters`` holds node, component, n_shingles and ``first``, the doc_id
+    and text_sha of the document whose text stands for the node.
     """
     def search(batches):
         for table, bounds in sorted_groups(batches, keys=3):
@@ -173,8 +185,10 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, similarity: int = SIMI
             yield _link_batch(links)
 
     totals = stored(clusters.groupBy("component").agg(F.sum("n_shingles").alias("total")), "cluster-sizes")
-    members = clusters.join(totals, "component").select("node", "component", "total")
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(members, "node")
+    members = clusters.join(totals, "component").select(
+        "node", "component", "total", F.col("first.doc_id").alias("first_id"), F.col("first.text_sha").alias("first_sha"))
+    texts = (_named(docs).join(members, (F.col("text_sha") == F.col("first_sha")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
+             .select("node", "component", "total", "text").dropDuplicates(["node"]))
     dealt = _in_block_pairs(texts, "component", F.ceil(F.col("total") / CLUSTER_BLOCK))
     return dealt.select("component", "first", "second", "node", "text").mapInArrow(search, LINKS)
 
@@ -201,31 +215,52 @@ def _similar(sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
     return _tree(len(sets), near)
 
 
-def link_near_copies(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and kept.
-
-    component_id is the smallest doc_id that can be reached over links,
-    including the document's own. Null, empty and blank texts have no
-    shingles and link with nothing. A row without doc_id takes the id of an
-    equal text if there is one, else null. Rows repeated in full give
-    repeated results; columns besides doc_id and text are ignored.
-    """
+def _grouped(docs: DataFrame, similarity: int) -> DataFrame:
+    """doc_id, text_sha and n_shingles of every row, with ``keeper``, the document that stays for its group."""
     rows = stored(sketch(docs), "signatures")
+    document = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_sha")
     nodes = stored(rows.where("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("node"), F.any_value("n_shingles").alias("n_shingles"),
-        F.any_value("signature").alias("signature")).where("node is not null"), "distinct-sets")
+        F.min(document).alias("first"), F.any_value("n_shingles").alias("n_shingles"),
+        F.any_value("signature").alias("signature")).withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
     near = stored(near_signatures(nodes), "near-signatures")
-    clusters = stored(connected_components(near).join(nodes.select("node", "n_shingles"), "node"), "clusters")
+    clusters = stored(connected_components(near).join(nodes.select("node", "n_shingles", "first"), "node"), "clusters")
     groups = connected_components(stored(confirmed_links(docs, clusters, similarity), "confirmed-links"))
-    named = stored(nodes.select("digest", "node").join(groups, "node", "left")
-                   .select("digest", F.coalesce("component", "node").alias("component")), "groups")
-    component = F.coalesce("component", "doc_id")
+    linked = stored(groups.join(nodes.select("node", "digest", "first"), "node"), "groups")
+    keepers = linked.groupBy("component").agg(F.min("first").alias("keeper"))
+    named = stored(nodes.select("digest", "first").join(
+        linked.join(keepers, "component").select("digest", "keeper"), "digest", "left")
+        .select("digest", F.coalesce("keeper", "first").alias("keeper")), "keepers")
     return rows.join(named, "digest", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+        "doc_id", "text_sha", "n_shingles", F.coalesce("keeper", document).alias("keeper"))
+
+
+def _stays() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("keeper.doc_id")) & (F.col("text_sha") == F.col("keeper.text_sha"))
+
+
+def link_near_copies(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id and kept.
+
+    component_id is the smallest doc_id that can be reached over links,
+    including the document's own; it is null if none of these documents has
+    an id. Null, empty and blank texts have no shingles and link with nothing.
+    Of several texts under the smallest doc_id one is kept. Rows repeated in
+    full give repeated results; columns besides doc_id and text are ignored.
+    """
+    return _grouped(docs, similarity).select(
+        "doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"), _stays().alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """One document of each group of near copies, with all its columns."""
-    staying = link_near_copies(docs, similarity).where("kept").select(F.col("doc_id").alias("staying_id")).distinct()
-    return (docs.join(staying, F.col("doc_id").eqNullSafe(F.col("staying_id")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    """One document of each group of near copies, with all its columns.
+
+    Documents are told apart by doc_id and text together, so missing or
+    repeated ids lose no group.
+    """
+    staying = _grouped(docs, similarity).where(_stays()).select(
+        F.col("doc_id").alias("staying_id"), F.col("text_sha").alias("staying_sha")).distinct()
+    text = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("doc_id"),
+                       _text_sha().alias("text_sha"))
+    return (text.join(staying, (F.col("text_sha") == F.col("staying_sha"))
+                      & F.col("doc_id").eqNullSafe(F.col("staying_id")), "left_semi")
+            .dropDuplicates(["doc_id", "text_sha"]).select("document.*"))

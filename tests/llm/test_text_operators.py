@@ -81,6 +81,23 @@ def test_new_texts_are_grouped_apart_from_known_ones(spark, docs):
     assert [(got[i].keep_id, got[i].kept) for i in (101, 102)] == [(102, False), (102, True)]
 
 
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    texts = [prose(seed, 60) for seed in range(40, 44)]
+    # Made-up ids: the text under 1 is repeated under 2, next to another text
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (1, texts[2]), (2, texts[2]), (2, texts[3]), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    for drop in (exact_dedup.drop_copies, near_dedup.drop_near_copies):
+        got = [(r.doc_id, r.text) for r in drop(df).collect()]
+        assert len(got) == 5
+        assert set(got) == {(None, texts[0]), (None, texts[1]), (1, texts[2]), (2, texts[3]), (None, None)}
+
+
+def test_near_copies_without_ids_are_grouped(spark):
+    text = prose(45, 400)
+    df = spark.createDataFrame([(None, text), (None, near(text, 3)), (None, prose(46, 80))], "doc_id long, text string")
+    assert near_dedup.drop_near_copies(df).count() == 2
+
+
 def test_near_copies_match_brute_force(docs):
     def shingles(text):
         words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").split()
