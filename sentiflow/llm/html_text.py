@@ -1,34 +1,33 @@
 """Extract the article of web pages by wrapper induction.
 
-A page becomes a tree of its block elements; menus, headers, footers, sidebars,
-notices, adverts, forms, scripts and comments are recognised by element, class,
-id or role and cut off. What remains still holds text that a site prints on
-every page. To find it, the trees of a few pages of the same host are aligned
-by simple tree matching. A text that stands at the same place in most of them
-belongs to the host's template; places whose text varies are content. Each
-page is then aligned with its host's template, and the matched texts are
-dropped.
+A page becomes a tree of its block elements, and each run of text in it has a
+key: its text and the labels of the elements around it. Over all pages of a
+host it is counted on how many each key stands, for the host as a whole, for
+pages of one layout and for pages of one section (the first part of the url's
+path). A key that most pages of such a group share belongs to the group's
+template and is dropped; places whose text varies are content. Menus, footers,
+sidebars, notices, adverts and comments that are recognised by element, class,
+id or role are left out too.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
+from hashlib import blake2b
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.llm.text import map_rows, stored
 
-#: Pages per host that are aligned to learn its template, chosen by a hash of page_id.
-REFERENCE_PAGES = 8
-#: A template needs this many pages that differ from each other, and texts that
-#: stand in this share of them.
+#: A text belongs to a template if it stands on this many pages and on this share of a group.
 MIN_PAGES, MIN_SHARE = 3, 0.75
-#: Elements nested deeper are not aligned and stay content.
-MAX_DEPTH = 50
+#: If a template takes over this share of a page's article, the pages are copies of each other.
+COPY_SHARE = 0.75
+#: Elements that make up a page's layout, down to this depth.
+LAYOUT_ELEMENTS = frozenset("div section article main aside nav header footer form table".split())
+LAYOUT_DEPTH = 4
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -61,7 +60,8 @@ class Element:
 
     def __init__(self, tag: str, words: frozenset = frozenset(), text: str | None = None) -> None:
         self.tag, self.words, self.text, self.children = tag, words, text, []
-        self.label = ".".join([tag, *sorted(words)])
+        named = () if tag in ("html", "body") else sorted(w for w in words if not re.search(r"\d", w))
+        self.label = ".".join([tag, *named])
 
 
 def parse(page: str) -> Element:
@@ -111,131 +111,75 @@ def parse(page: str) -> Element:
     return root
 
 
-def article(page: str) -> Element:
-    """A tree of a page's articles without page furniture; the whole page if it marks no article."""
-    root = parse(page)
-    marked, waiting = [], [(root, False)]
-    while waiting:
-        element, inside = waiting.pop()
-        main = element.tag in ("article", "main") or "main" in element.words
-        element.children = [c for c in element.children if not (
-            c.tag in CHROME_ELEMENTS or c.words & CHROME_WORDS or c.tag == "header" and not (inside or main))]
-        if main and not inside:
-            marked.append(element)
-        waiting += [(c, inside or main) for c in reversed(element.children)]
-    if marked:
-        root = Element("html")
-        root.children = marked
-    return root
-
+def _key(above: bytes, label: str) -> bytes:
+    return blake2b(above + label.encode("utf-8", "surrogatepass"), digest_size=8).digest()
 
-def align(template: Element, page: Element, depth: int = 0) -> tuple[int, list[tuple[Element, Element]]]:
-    """Simple tree matching: the largest set of node pairs that keeps labels, order and ancestry.
-
-    Equal texts count twice, so that they find each other among paragraphs.
-    """
-    ours, theirs = template.children, page.children
-    if not ours or not theirs or depth > MAX_DEPTH:
-        return 0, []
-    width = len(theirs) + 1
-    score = [[0] * width for _ in range(len(ours) + 1)]
-    below: dict[tuple[int, int], tuple[int, list]] = {}
-    for i, a in enumerate(ours, 1):
-        row, above = score[i], score[i - 1]
-        for j, b in enumerate(theirs, 1):
-            best = max(above[j], row[j - 1])
-            if a.label == b.label:
-                if a.text is None:
-                    below[i, j] = align(a, b, depth + 1)
-                    value = 1 + below[i, j][0]
-                else:
-                    value = 1 + (a.text == b.text)
-                best = max(best, above[j - 1] + value)
-            row[j] = best
-    pairs, i, j = [], len(ours), len(theirs)
-    while i and j:
-        if score[i][j] == score[i - 1][j]:
-            i -= 1
-        elif score[i][j] == score[i][j - 1]:
-            j -= 1
-        else:
-            pairs += [(ours[i - 1], theirs[j - 1]), *below.get((i, j), (0, ()))[1]]
-            i, j = i - 1, j - 1
-    return score[-1][-1], pairs
-
-
-def texts(root: Element) -> list[Element]:
-    """The runs of text in page order."""
-    found, waiting = [], [root]
-    while waiting:
-        element = waiting.pop()
-        if element.text is not None:
-            found.append(element)
-        waiting += reversed(element.children)
-    return found
 
+def _number(key: bytes) -> int:
+    return int.from_bytes(key, "little", signed=True)
 
-def induce(pages: list[str]) -> str | None:
-    """The texts all pages of a host share, with the elements around them, as JSON; None if there are none.
 
-    Copies would make an article look like a template, so a page counts only
-    if most of its texts are new.
-    """
-    trees, seen = [], set()
-    for page in pages:
-        tree = article(page)
-        own = {t.text for t in texts(tree)}
-        if 2 * len(own & seen) <= len(own):
-            trees.append(tree)
-            seen |= own
-    if len(trees) < MIN_PAGES:
-        return None
-    first, *others = trees
-    same: dict[int, int] = {}
-    for other in others:
-        for ours, theirs in align(first, other)[1]:
-            if ours.text is not None and ours.text == theirs.text:
-                same[id(ours)] = same.get(id(ours), 1) + 1
-
-    def template(element: Element, depth: int) -> list | None:
+def blocks(page: str | None) -> tuple[int, list[int], list[str], list[bool], list[list[int]]]:
+    """A page's layout and, for each run of text in page order, its key, text, whether an article holds it,
+    and the numbers of the elements around it that look like page furniture."""
+    keys, found, marked, listed, layout = [], [], [], [], set()
+    waiting, furniture = [(parse(page or ""), b"", 0, False, [])], 0
+    while waiting:
+        element, above, depth, inside, around = waiting.pop()
         if element.text is not None:
-            return [element.label, element.text, []] if same.get(id(element), 0) >= MIN_SHARE * len(trees) else None
-        inner = [t for c in element.children if depth < MAX_DEPTH and (t := template(c, depth + 1))]
-        return [element.label, None, inner] if inner else None
-
-    found = template(first, 0)
-    return json.dumps(found) if found else None
-
+            keys.append(_number(_key(above, element.text)))
+            found.append(element.text)
+            marked.append(inside)
+            listed.append(around)
+            continue
+        path = _key(above, element.label)
+        if depth <= LAYOUT_DEPTH and element.tag in LAYOUT_ELEMENTS:
+            layout.add(path)
+        main = element.tag in ("article", "main") or "main" in element.words
+        if element.tag in CHROME_ELEMENTS or element.words & CHROME_WORDS or element.tag == "header" and not inside:
+            furniture += 1
+            around = [*around, furniture]
+        waiting += [(c, path, depth + 1, inside or main, around) for c in reversed(element.children)]
+    return _number(_key(b"", "".join(sorted(p.hex() for p in layout)))), keys, found, marked, listed
 
-def _loaded(template: list) -> Element:
-    element = Element("")
-    element.label, element.text = template[:2]
-    element.children = [_loaded(t) for t in template[2]]
-    return element
 
+def _content(places: list[int], found: list[str], marked: list[bool], listed: list[list[int]]) -> list[int]:
+    """Those of ``places`` that are in a page's articles, or on the whole page if it marks none."""
+    plain = [i for i in places if not listed[i]]
+    return [i for i in plain if marked[i]] or plain
 
-def main_text(page: str | None, template: str | None = None) -> str:
-    """A page's article: blocks in page order, joined by an empty line."""
-    if not page:
-        return ""
-    tree = article(page)
-    fixed = set()
-    if template:
-        fixed = {id(b) for a, b in align(_loaded(json.loads(template)), tree)[1] if a.text is not None and a.text == b.text}
-    return "\n\n".join(t.text for t in texts(tree) if id(t) not in fixed)
 
+def main_text(keys: list[int], found: list[str], marked: list[bool], listed: list[list[int]], template: list[int] | None) -> str:
+    """A page's article from its ``blocks``: runs of text in page order, joined by an empty line."""
+    fixed = set(template or ())
+    chosen = _content(list(range(len(keys))), found, marked, listed)
+    size = sum(len(found[i]) for i in chosen)
+    if sum(len(found[i]) for i in chosen if keys[i] in fixed) <= COPY_SHARE * size:
+        chosen = _content([i for i, key in enumerate(keys) if key not in fixed], found, marked, listed)
+    return "\n\n".join(found[i] for i in chosen)
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """One row (host, template) per host whose pages share texts; ``pages`` has host, draw and html."""
-    chosen = stored(pages.where("host <> ''").groupBy("host", F.pmod("draw", F.lit(REFERENCE_PAGES)).alias("slot"))
-                    .agg(F.min("draw").alias("draw")).select("host", "draw"), "reference-pages")
 
-    def learn(group: pd.DataFrame) -> pd.DataFrame:
-        found = induce(group.sort_values("draw").html.dropna().unique().tolist())
-        return pd.DataFrame({"host": group.host[:1], "template": [found]})
+def templates(pages: DataFrame) -> DataFrame:
+    """One row (host, layout, section, template) for each kind of page with the keys that its groups share.
 
-    references = pages.join(chosen, ["host", "draw"]).dropDuplicates(["host", "draw"]).select("host", "draw", "html")
-    return references.groupBy("host").applyInPandas(learn, "host string, template string").where("template is not null")
+    ``pages`` has host, layout, section and keys. Pages with the same texts count once.
+    """
+    groups = F.array(F.struct(F.lit("host").alias("kind"), F.lit("").alias("name")),
+                     F.struct(F.lit("layout").alias("kind"), F.col("layout").cast("string").alias("name")),
+                     F.struct(F.lit("section").alias("kind"), F.col("section").alias("name")))
+    named = pages.where("host <> ''")
+    own = (named.select("host", "layout", "section", F.array_distinct("keys").alias("keys"), F.xxhash64("keys").alias("content"))
+           .dropDuplicates(["host", "content"]))
+    counts = (own.groupBy("host", "layout", "section").agg(F.count("*").alias("pages"))
+              .select("host", F.explode(groups).alias("group"), "pages").groupBy("host", "group").agg(F.sum("pages").alias("pages")))
+    kinds = own.select("host", "layout", "section", F.explode("keys").alias("key")).groupBy("host", "layout", "section", "key").count()
+    shared = (kinds.select("host", F.explode(groups).alias("group"), "key", "count")
+              .groupBy("host", "group", "key").agg(F.sum("count").alias("count")).where(F.col("count") >= MIN_PAGES)
+              .join(counts, ["host", "group"]).where(F.col("count") >= MIN_SHARE * F.col("pages"))
+              .groupBy("host", "group").agg(F.collect_list("key").alias("keys")))
+    return (named.select("host", "layout", "section").distinct()
+            .select("host", "layout", "section", F.explode(groups).alias("group")).join(shared, ["host", "group"])
+            .groupBy("host", "layout", "section").agg(F.array_distinct(F.flatten(F.collect_list("keys"))).alias("template")))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -245,16 +189,25 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     host and are read without a template. Repeated rows give repeated
     results; columns besides page_id, url and html are ignored.
     """
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
-    named = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("page_id").alias("draw"))
-    templates = stored(host_templates(named), "host-templates")
-    rows = named.join(templates, "host", "left").select("page_id", "url", "html", "template")
+    address = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)(?:/([^/?#]+)/)?"
+    url = F.coalesce("url", F.lit(""))
+
+    def read():
+        return lambda page_id, url, host, section, page: (page_id, url, host, section, *blocks(page))
+
+    rows = stored(map_rows(
+        pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.lower(F.regexp_extract(url, address, 1)).alias("host"),
+                     F.regexp_extract(url, address, 2).alias("section"), "html"),
+        "page_id long, url string, host string, section string, layout long, keys array<long>, found array<string>, "
+        "marked array<boolean>, listed array<array<int>>", read), "page-blocks")
+    kinds = stored(templates(rows), "page-templates")
 
     def start():
-        def row(page_id, url, page, template):
-            text = main_text(page, template)
+        def row(page_id, url, *page):
+            text = main_text(*page)
             return page_id, url, text, len(text)
         return row
 
-    return map_rows(rows.withColumn("page_id", F.col("page_id").cast("long")),
+    return map_rows(rows.join(kinds, ["host", "layout", "section"], "left")
+                    .select("page_id", "url", "keys", "found", "marked", "listed", "template"),
                     "page_id long, url string, text string, n_chars long", start)

@@ -147,6 +147,20 @@ def test_articles_lose_furniture_and_host_texts(spark):
     assert got[7].text == "no host\n\ntail" and got[8].text == "" and got[2].n_chars == len(got[2].text)
 
 
+def articles(spark, rows):
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return {r.page_id: r.text for r in html_text.extract_articles(df).collect()}
+
+
+def test_texts_of_one_section_or_layout_are_dropped(spark):
+    page = "<body><div class={0}><p>{1}<p>{2}</div>"
+    # Made-up site: each section has its own notice, and a few pages of another layout have one more
+    rows = [(i, f"https://site.example/{'ab'[i % 2]}/{i}", page.format("post", f"Notice of {'ab'[i % 2]}", f"own {i} " * 9))
+            for i in range(40)]
+    rows += [(i, f"https://site.example/a/{i}", page.format("gallery", "Pictures", f"own {i} " * 9)) for i in range(40, 44)]
+    assert articles(spark, rows) == {i: (f"own {i} " * 9).strip() for i in range(44)}
+
+
 def test_mix_reaches_targets_and_repeats_rows(spark):
     rows = [(i, "w " * 10, "big" if i < 3000 else "small" if i < 3300 else None) for i in range(3600)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
