@@ -28,6 +28,8 @@ COPY_SHARE = 0.75
 #: Elements that make up a page's layout, down to this depth.
 LAYOUT_ELEMENTS = frozenset("div section article main aside nav header footer form table".split())
 LAYOUT_DEPTH = 4
+#: Stands for each nav and footer element among the numbers of page furniture.
+MENU = 0
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -135,18 +137,34 @@ def blocks(page: str | None) -> tuple[int, list[int], list[str], list[bool], lis
         path = _key(above, element.label)
         if depth <= LAYOUT_DEPTH and element.tag in LAYOUT_ELEMENTS:
             layout.add(path)
-        main = element.tag in ("article", "main") or "main" in element.words
-        if element.tag in CHROME_ELEMENTS or element.words & CHROME_WORDS or element.tag == "header" and not inside:
+        main = element.tag in ("article", "main") or element.tag in ("div", "section", "td") and "main" in element.words
+        if element.tag not in ("html", "body") and (
+                element.tag in CHROME_ELEMENTS or element.words & CHROME_WORDS or element.tag == "header" and not inside):
             furniture += 1
-            around = [*around, furniture]
+            around = [*around, MENU if element.tag in ("nav", "footer") else furniture]
         waiting += [(c, path, depth + 1, inside or main, around) for c in reversed(element.children)]
     return _number(_key(b"", "".join(sorted(p.hex() for p in layout)))), keys, found, marked, listed
 
 
 def _content(places: list[int], found: list[str], marked: list[bool], listed: list[list[int]]) -> list[int]:
-    """Those of ``places`` that are in a page's articles, or on the whole page if it marks none."""
-    plain = [i for i in places if not listed[i]]
-    return [i for i in plain if marked[i]] or plain
+    """Those of ``places`` that are in a page's articles, or on the whole page if articles hold less than half of it.
+
+    An element that looks like furniture, other than nav and footer, is cut unless it holds most of the
+    article's text, or of the page's text if no article is marked.
+    """
+    def size(some: list[int]) -> int:
+        return sum(len(found[i]) for i in some)
+
+    places = [i for i in places if MENU not in listed[i]]
+    main = [i for i in places if marked[i]] or places
+    held: dict[int, int] = {}
+    for i in main:
+        for element in listed[i]:
+            held[element] = held.get(element, 0) + len(found[i])
+    half = size(main) / 2
+    plain = [i for i in places if all(held.get(element, 0) > half for element in listed[i])]
+    inner = [i for i in plain if marked[i]]
+    return inner if 2 * size(inner) >= size(plain) else plain
 
 
 def main_text(keys: list[int], found: list[str], marked: list[bool], listed: list[list[int]], template: list[int] | None) -> str:

@@ -161,6 +161,18 @@ def test_texts_of_one_section_or_layout_are_dropped(spark):
     assert articles(spark, rows) == {i: (f"own {i} " * 9).strip() for i in range(44)}
 
 
+def test_class_names_never_cut_the_article(spark):
+    own = "own words " * 20
+    pages = [f"<body class='has-sidebar'><p>{own}<div class=sidebar>links</div>",
+             f"<body><figure class='main-image'>photo</figure><p>{own}",
+             f"<form class='page with-sidebar'><article><p>{own}</article><div class=ad>buy</div></form>",
+             f"<div class='social-story'><p>{own}</div><nav>{'menu ' * 90}</nav>",
+             f"<p>{own}<div class=teasers><article>next story</article></div>"]
+    got = articles(spark, [(i, None, page) for i, page in enumerate(pages)])
+    text = own.strip()
+    assert got == {0: text, 1: f"photo\n\n{text}", 2: text, 3: text, 4: f"{text}\n\nnext story"}
+
+
 def test_mix_reaches_targets_and_repeats_rows(spark):
     rows = [(i, "w " * 10, "big" if i < 3000 else "small" if i < 3300 else None) for i in range(3600)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
