@@ -132,6 +132,18 @@ def test_shared_passages_are_found_with_small_edits(spark):
     assert all(abs(r.source_start - r.start_word - 100) < 2 for r in got)
 
 
+def test_every_place_of_a_passage_is_found(spark):
+    shared, own = prose(24, 60).split(), [prose(seed, 300).split() for seed in (25, 26, 27)]
+    twice = own[0] + shared + own[1] + shared + own[2]
+    begun = prose(28, 300).split() + shared[:25] + prose(29, 300).split() + shared
+    rows = [(1, " ".join(shared)), (2, " ".join(twice)), (3, " ".join(begun))]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("source_doc_id = 1").collect()
+    found = {doc: sorted((r.start_word, r.end_word) for r in got if r.doc_id == doc) for doc in (2, 3)}
+    for doc, starts in ((2, (300, 660)), (3, (625,))):
+        assert len(found[doc]) == len(starts)
+        assert all(at <= first < last <= at + 60 for at, (first, last) in zip(starts, found[doc], strict=True))
+
+
 def test_chain_prefers_order_over_number():
     found = passages.chains(np.array([0, 10, 20, 30]), np.array([100, 5, 120, 130]))
     assert found == [[0, 2, 3], [1]]
