@@ -132,6 +132,16 @@ def test_shared_passages_are_found_with_small_edits(spark):
     assert all(abs(r.source_start - r.start_word - 100) < 2 for r in got)
 
 
+def test_passages_with_an_edit_every_ten_words_are_found(spark):
+    rows = []
+    for i in range(20):
+        shared = prose(100 + i, 60).split()
+        edited = ["edited" if at % 10 == 9 else word for at, word in enumerate(shared)]
+        rows += [(i, " ".join(prose(200 + i, 90).split() + shared)), (100 + i, " ".join(edited + prose(300 + i, 90).split()))]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_doc_id) for r in got} == {(100 + i, i) for i in range(20)}
+
+
 def test_every_place_of_a_passage_is_found(spark):
     shared, own = prose(24, 60).split(), [prose(seed, 300).split() for seed in (25, 26, 27)]
     twice = own[0] + shared + own[1] + shared + own[2]
