@@ -14,12 +14,14 @@ from sentiflow.llm import (
     byte_bpe,
     exact_dedup,
     html_text,
+    lexical_search,
     line_cleaning,
     mixing,
     near_dedup,
     passages,
     personal_data,
     quality_model,
+    secret_scan,
     toxicity,
 )
 from sentiflow.llm.labelled import fold
@@ -69,6 +71,16 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     return personal_data.find_personal_data(read_table(spark, base_dir, "documents"))
 
 
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials found in every document."""
+    return secret_scan.find_secrets(read_table(spark, base_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
 def page_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     """The article text of every web page."""
     return html_text.extract_articles(read_table(spark, base_dir, "pages"))
