@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 
 import duckdb
@@ -73,24 +73,34 @@ class Codec:
     def __init__(self, ranks: bytes) -> None:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if rank}
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
-        self.database, self.tables = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"}), set()
+        self.database, self.tables = None, set()
         self.pattern, self.known, self.older = regex.compile(PATTERN), {}, {}
 
-    def _table(self, name: str, columns: Callable[[], dict]) -> None:
+    def _table(self, name: str, columns: pa.Table) -> None:
         """Create a table at its first use; a task that only encodes or only decodes needs one of two."""
+        if self.database is None:
+            self.database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         if name not in self.tables:
-            self.database.register("source", pa.table(columns()))
+            self.database.register("source", columns)
             self.database.execute(f"CREATE TABLE {name} AS SELECT * FROM source")
             self.database.unregister("source")
             self.tables.add(name)
 
-    def _merges(self) -> dict:
+    def rest(self) -> None:
+        """Close the database until the next use, so that an idle worker doesn't hold its memory."""
+        if self.database is not None:
+            self.database.close()
+            self.database, self.tables = None, set()
+
+    @functools.cached_property
+    def _merges(self) -> pa.Table:
         pairs = [(self.ranks[t[:i]] * 65536 + self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                  for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
-        return {"pair": np.array([p for p, _ in pairs]), "rank": np.array([r for _, r in pairs])}
+        return pa.table({"pair": np.array([p for p, _ in pairs]), "rank": np.array([r for _, r in pairs])})
 
-    def _vocabulary(self) -> dict:
-        return {"token": np.array(list(self.ranks.values())), "bytes": [t.hex() for t in self.ranks]}
+    @functools.cached_property
+    def _vocabulary(self) -> pa.Table:
+        return pa.table({"token": np.array(list(self.ranks.values())), "bytes": [t.hex() for t in self.ranks]})
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces that are not known yet."""
@@ -98,7 +108,7 @@ class Codec:
         for piece in pieces:
             data = piece.encode("utf-8", "surrogatepass")
             if data in self.ranks:
-                self.known[piece] = (self.ranks[data],)
+                self.known[piece] = np.int32(self.ranks[data]).tobytes()
             elif len(data) > MAX_JOINED:
                 self.known[piece] = self._merge_long(data)
             else:
@@ -113,12 +123,12 @@ class Codec:
             "place": np.arange(lengths.sum()) - np.repeat(begin, lengths),
             "token": self.bytes[np.frombuffer(b"".join(data for _, data in joined), dtype=np.uint8)]}))
         result = self.database.execute(CONTRACT).fetchnumpy()
-        ids = result["token"].tolist()
-        cuts = [0, *(np.flatnonzero(np.diff(result["piece"])) + 1).tolist(), len(ids)]
+        ids = result["token"].astype(np.int32).tobytes()
+        cuts = [0, *((np.flatnonzero(np.diff(result["piece"])) + 1) * 4).tolist(), len(ids)]
         for (piece, _), begin, end in zip(joined, cuts[:-1], cuts[1:], strict=True):
-            self.known[piece] = tuple(ids[begin:end])
+            self.known[piece] = ids[begin:end]
 
-    def _merge_long(self, data: bytes) -> tuple[int, ...]:
+    def _merge_long(self, data: bytes) -> bytes:
         parts: list[bytes | None] = [data[i:i + 1] for i in range(len(data))]
         before, after = list(range(-1, len(data) - 1)), [*range(1, len(data)), -1]
         waiting: list[tuple[int, int, bytes]] = []
@@ -141,7 +151,7 @@ class Codec:
                 before[after[i]] = i
             offer(before[i])
             offer(i)
-        return tuple(self.ranks[p] for p in parts if p is not None)
+        return np.array([self.ranks[p] for p in parts if p is not None], dtype=np.int32).tobytes()
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         split = [self.pattern.findall(text) for text in texts]
@@ -151,11 +161,9 @@ class Codec:
         unseen = pieces.difference(self.older)
         self.known.update((piece, self.older[piece]) for piece in pieces - unseen)
         self._learn(list(unseen))
-        ids, ends = [], [0]
-        for pieces in split:
-            ids.extend(chain.from_iterable(map(self.known.__getitem__, pieces)))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        ids = [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32) // 4
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         self._table("vocabulary", self._vocabulary)
@@ -197,6 +205,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
             for begin, end in _slices(np.array([len(t) for t in texts]), ENCODED_AT_ONCE) if texts else ():
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, end - begin), own.encode(texts[begin:end])],
                                                  names=["doc_id", "ids"])
+        own.rest()
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
@@ -213,6 +222,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
                 part = batch.slice(begin, end - begin)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(own.decode(part.column(1)), pa.binary())],
                                                  names=["doc_id", "ids", "data"])
+        own.rest()
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, data binary")
