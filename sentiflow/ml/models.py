@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 
 KINDS = ("logistic_regression", "boosted_trees", "random_forest", "linear_svc")
 
-# Default hyperparameters. Word2Vec trains in a fixed number of partitions: the
-# count is part of the model's definition, so it must not follow the cluster's
-# size. More partitions train faster on large corpora.
+# Default hyperparameters. The number of partitions that Word2Vec trains in is part
+# of the model's definition: it may follow the rows, but not the cluster's size.
 WORD2VEC_DEFAULTS = dict(vectorSize=15, minCount=5, windowSize=5, maxIter=1, stepSize=0.025,
                          maxSentenceLength=1000, seed=42, numPartitions=8)
 CLASSIFIER_DEFAULTS = {
@@ -90,13 +89,11 @@ def embed(model: Word2VecModel, df: DataFrame, tokens_col: str = "tokens",
           features_col: str = "features") -> DataFrame:
     """Average the vectors of each row's tokens (unknown tokens count as zeros).
 
-    The empty token, which stands for a message that cleaned to nothing,
-    never contributes a vector, so such messages get the zero vector.
+    The empty token, which stands for a message that cleaned to nothing, is
+    looked up like any other. Rows without any token get the zero vector.
     Works on tables and streams; the vocabulary is broadcast by Spark ML.
     """
-    staged = df.withColumn("_embed_tokens", F.filter(F.col(tokens_col), lambda t: t != ""))
-    out = model.copy().setInputCol("_embed_tokens").setOutputCol(features_col).transform(staged)
-    return out.drop("_embed_tokens")
+    return model.copy().setInputCol(tokens_col).setOutputCol(features_col).transform(df)
 
 
 def predict(kind: str, model, features: DataFrame, features_col: str = "features") -> DataFrame:

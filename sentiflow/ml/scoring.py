@@ -11,8 +11,12 @@ from sentiflow.ml import models as M
 
 
 def with_tokens(df: DataFrame, rules: TextRules, text_col: str = "text", out: str = "tokens") -> DataFrame:
-    """Cleaned, twice stop-filtered tokens of each message."""
-    return df.withColumn(out, rules.filtered_tokens(text_col))
+    """Cleaned, twice stop-filtered tokens of each message.
+
+    A message that cleans to nothing has one token, the empty one; null text
+    counts as empty.
+    """
+    return df.withColumn(out, rules.filtered_tokens(F.coalesce(text_col, F.lit(""))))
 
 
 def score_messages(df: DataFrame, rules: TextRules, embedding, classifiers: dict[str, object],

@@ -15,18 +15,17 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sentiflow.functions.cleaner import TextRules
 from sentiflow.functions.rules import Rule
 from sentiflow.ml import models as M
+from sentiflow.ml.scoring import with_tokens
 
 
 class MessageTokenizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Clean messages and emit their twice stop-filtered tokens.
 
-    With ``dropEmptyToken`` (the default) a message that cleans to nothing
-    yields an empty list, which Word2Vec embeds as the zero vector.
+    Text that cleans to nothing, null included, yields the empty token.
     """
 
     ruleKinds = Param(Params._dummy(), "ruleKinds", "kind of each rewrite rule", TypeConverters.toListString)
@@ -37,14 +36,13 @@ class MessageTokenizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsRead
                              TypeConverters.toListString)
     tokenStopWords = Param(Params._dummy(), "tokenStopWords", "stop words matched ignoring case",
                            TypeConverters.toListString)
-    dropEmptyToken = Param(Params._dummy(), "dropEmptyToken", "drop the empty token", TypeConverters.toBoolean)
 
     @keyword_only
     def __init__(self, *, inputCol: str = "text", outputCol: str = "tokens", ruleKinds=None, ruleKeys=None,
-                 ruleReplacements=None, messageStopWords=None, tokenStopWords=None, dropEmptyToken: bool = True):
+                 ruleReplacements=None, messageStopWords=None, tokenStopWords=None):
         super().__init__()
         self._setDefault(inputCol="text", outputCol="tokens", ruleKinds=[], ruleKeys=[], ruleReplacements=[],
-                         messageStopWords=[], tokenStopWords=[], dropEmptyToken=True)
+                         messageStopWords=[], tokenStopWords=[])
         self._set(**self._input_kwargs)
 
     @classmethod
@@ -62,10 +60,7 @@ class MessageTokenizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsRead
                          list(self.getOrDefault(self.tokenStopWords)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        tokens = self.text_rules().filtered_tokens(self.getInputCol())
-        if self.getOrDefault(self.dropEmptyToken):
-            tokens = F.filter(tokens, lambda t: t != "")
-        return dataset.withColumn(self.getOutputCol(), tokens)
+        return with_tokens(dataset, self.text_rules(), self.getInputCol(), self.getOutputCol())
 
 
 def sentiment_pipeline(rules: TextRules, kind: str = "linear_svc", text_col: str = "text",

@@ -21,14 +21,15 @@ from sentiflow.ml import models as M
 from sentiflow.ml.scoring import long_form, score_messages, with_tokens
 from sentiflow.operators import metrics, prepare
 from sentiflow.plans.common import TextRules, text_rules
-from sentiflow.session import scratch_path
+from sentiflow.session import scratch_path, stored
 from sentiflow.sources import csv_files, tables
 
 DEFAULT_SEED = 42
 DEFAULT_SIZE = 15
 DEFAULT_KIND = "linear_svc"
-#: Partitions of the shuffled training rows; part of what makes a training run repeatable.
-TRAINING_PARTITIONS = 8
+#: Messages a task trains on, and the least number of tasks. Both follow from the rows
+#: alone, so a training run is the same on every cluster.
+TASK_MESSAGES, LEAST_TASKS = 25_000, 8
 
 
 @dataclass
@@ -51,16 +52,31 @@ def labelled_split(corpus: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
             .where(F.col("label").isNotNull() & F.col("text").isNotNull()))
 
 
-def shuffled(rows: DataFrame, seed: int = DEFAULT_SEED, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+def shuffled(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The rows in a random order that depends only on the seed and the rows.
 
     The export is ordered by label, and training on sentences in that order
     would end on one class. Rows are dealt to partitions by a seeded hash of
-    their values and sorted by it.
+    their values and sorted by it; there is one partition for every
+    TASK_MESSAGES rows.
     """
-    draw = F.xxhash64(F.lit(seed), *rows.columns)
-    return (rows.withColumn("_draw", draw).repartition(partitions, "_draw")
-            .sortWithinPartitions("_draw", *[c for c in rows.columns if c in tables.CORPUS_COLUMNS]).drop("_draw"))
+    tasks = max(LEAST_TASKS, -(-rows.count() // TASK_MESSAGES))
+    return (rows.withColumn("_draw", F.xxhash64(F.lit(seed), *rows.columns)).repartition(tasks, "_draw")
+            .sortWithinPartitions("_draw", *rows.columns).drop("_draw"))
+
+
+def training_messages(rows: DataFrame, rules: TextRules, columns: list[str], seed: int = DEFAULT_SEED) -> DataFrame:
+    """``columns`` and tokens of the rows in training order.
+
+    The whole cluster cleans the text; the cleaned rows are stored, then shuffled.
+    """
+    return shuffled(stored(with_tokens(tables.spread(rows), rules).select(*columns, "tokens"), "clean-messages"), seed)
+
+
+def fit_embedding(messages: DataFrame, size: int = DEFAULT_SIZE, seed: int = DEFAULT_SEED, **overrides):
+    """Word vectors learned from ``training_messages``, in as many tasks as they have partitions."""
+    return M.fit_word_vectors(messages, **{"vectorSize": size, "seed": seed,
+                                           "numPartitions": messages.rdd.getNumPartitions(), **overrides})
 
 
 def train_models(corpus: DataFrame, rules: TextRules, kinds: list[str], embedding_path: str,
@@ -73,12 +89,12 @@ def train_models(corpus: DataFrame, rules: TextRules, kinds: list[str], embeddin
     """
     for kind in kinds:
         M.check_kind(kind)
-    train = shuffled(labelled_split(corpus, seed).where(F.col("split") == "train"), seed)
-    sentences = with_tokens(train, rules).select("label", "tokens").persist(StorageLevel.MEMORY_AND_DISK)
+    train = labelled_split(corpus, seed).where(F.col("split") == "train")
+    sentences = training_messages(train, rules, ["label"], seed).persist(StorageLevel.MEMORY_AND_DISK)
     features = None
     try:
         if embedding is None:
-            embedding = M.fit_word_vectors(sentences, vectorSize=size, seed=seed, **(word2vec_params or {}))
+            embedding = fit_embedding(sentences, size, seed, **(word2vec_params or {}))
             M.save_model(embedding, embedding_path)
         features = M.embed(embedding, sentences).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
         for kind in kinds:
@@ -217,11 +233,10 @@ def score_feed_table(spark: SparkSession, base_dir: str, kind: str = DEFAULT_KIN
 def fit_word_vectors(spark: SparkSession, base_dir: str, size: int = DEFAULT_SIZE, min_count: int = 5) -> DataFrame:
     """Fit word vectors on all usable labelled messages, save the model and
     return its vocabulary read back from the saved directory."""
-    rules = text_rules(spark, base_dir)
-    rows = shuffled(labelled_split(tables.corpus(spark, base_dir)))
-    sentences = with_tokens(rows, rules).select("tokens").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = labelled_split(tables.corpus(spark, base_dir))
+    sentences = training_messages(rows, text_rules(spark, base_dir), []).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = M.fit_word_vectors(sentences, vectorSize=size, minCount=min_count)
+        model = fit_embedding(sentences, size, minCount=min_count)
     finally:
         sentences.unpersist()
     path = f"{scratch_path(spark, 'word-vectors')}/embedding"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -68,6 +68,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/sentiflow-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the scratch space and read it back.
+
+    Steps after it start from the stored rows, also when an executor is lost.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a pattern with ``*``, on any file system Spark can read."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -76,15 +76,19 @@ def test_reloaded_models_predict_the_same(spark, medium, trained, tmp_path):
     assert a.exceptAll(b).count() == 0
 
 
-def test_equal_lines_equal_predictions_and_empty_is_zero_vector(spark, medium, trained):
+def test_equal_lines_equal_predictions_and_the_empty_token_is_looked_up(spark, medium, trained):
     rules, saved = trained
     embedding, classifiers = training.load_saved(saved, ["linear_svc"])
     # Made-up lines: two copies, and lines that clean to nothing.
     lines = spark.createDataFrame([(1, "great day"), (2, "great day"), (3, ""), (4, "   "), (5, "@only"),
                                    (6, None)], "line_id long, line string")
     out = {r.line_id: r for r in M.embed(embedding, training.with_tokens(lines, rules, "line")).collect()}
+    words = {r.word: r.vector for r in M.word_vectors_table(embedding).collect()}
+    assert any(words[""])
     for i in (3, 4, 5, 6):
-        assert out[i].features.toArray().tolist() == [0.0] * 15
+        assert out[i].features.toArray().tolist() == pytest.approx(words[""])
+    nothing = spark.createDataFrame([([],)], "tokens array<string>")
+    assert M.embed(embedding, nothing).first().features.toArray().tolist() == [0.0] * 15
     scored = {r.line_id: r.prediction_linear_svc
               for r in score_messages(lines, rules, embedding, classifiers, "line").collect()}
     assert scored[1] == scored[2]

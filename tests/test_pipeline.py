@@ -14,7 +14,7 @@ def test_tokenizer_stage_matches_cleaner(spark, small):
     corpus = tables.corpus(spark, small)
     stage = MessageTokenizer.from_rules(rules)
     a = stage.transform(corpus).select("msg_id", "text", "tokens")
-    b = corpus.select("msg_id", "text", F.filter(rules.filtered_tokens("text"), lambda t: t != "").alias("tokens"))
+    b = corpus.select("msg_id", "text", rules.filtered_tokens(F.coalesce("text", F.lit(""))).alias("tokens"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
