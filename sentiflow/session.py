@@ -64,8 +64,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     Nothing is created here; Spark's writers create the folders they write.
     """
-    root = checkpoint_root(spark)
-    return f"{root}/sentiflow-work/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/sentiflow-work/{scratch_name(name)}"
+
+
+def scratch_name(name: str) -> str:
+    """A folder name that no other job uses."""
+    return f"{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

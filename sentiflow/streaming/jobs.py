@@ -27,16 +27,18 @@ from sentiflow.streaming import sinks
 PRODUCTION_TRIGGER = {"processingTime": "10 seconds"}
 
 
-def _start(writer, checkpoint: str, trigger: dict | None, name: str | None = None):
+def start_stream(writer, checkpoint: str, trigger: dict | None, name: str | None = None) -> StreamingQuery:
+    """Start a query with its checkpoint, every ten seconds unless told otherwise."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or PRODUCTION_TRIGGER))
     if name:
         writer = writer.queryName(name)
     return writer.start()
 
 
-def _foreach(df: DataFrame, handler, checkpoint: str, trigger: dict | None,
-             output_mode: str = "append") -> StreamingQuery:
-    return _start(df.writeStream.outputMode(output_mode).foreachBatch(handler), checkpoint, trigger)
+def start_with_batches(df: DataFrame, handler, checkpoint: str, trigger: dict | None,
+                       output_mode: str = "append") -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``handler``."""
+    return start_stream(df.writeStream.outputMode(output_mode).foreachBatch(handler), checkpoint, trigger)
 
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -53,7 +55,7 @@ def start_line_archive(lines: DataFrame, out_dir: str, checkpoint: str,
     the checkpoint neither repeats nor loses lines.
     """
     out = lines.select("line_id", "batch_no", "line")
-    return _start(out.writeStream.format("parquet").option("path", out_dir), checkpoint, trigger)
+    return start_stream(out.writeStream.format("parquet").option("path", out_dir), checkpoint, trigger)
 
 
 def read_file_sink(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def start_preview(lines: DataFrame, out_dir: str, checkpoint: str, n: int = 1,
                   trigger: dict | None = None) -> StreamingQuery:
     """Keep the first n records of each micro-batch's arrival batches."""
     handler = sinks.idempotent_batches(out_dir, sinks.write_parquet, prepare=lambda b: preview_rows(b, n))
-    return _foreach(lines, handler, checkpoint, trigger)
+    return start_with_batches(lines, handler, checkpoint, trigger)
 
 
 def read_preview(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def clean_lines(lines: DataFrame, rules: TextRules) -> DataFrame:
 def start_clean_batches(lines: DataFrame, rules: TextRules, out_dir: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     out = clean_lines(lines, rules)
-    return _start(out.writeStream.format("parquet").option("path", out_dir), checkpoint, trigger)
+    return start_stream(out.writeStream.format("parquet").option("path", out_dir), checkpoint, trigger)
 
 
 def score_lines(lines: DataFrame, rules: TextRules, embedding, kind: str, classifier) -> DataFrame:
@@ -107,7 +109,7 @@ def start_scores(lines: DataFrame, rules: TextRules, embedding, kind: str, class
     """Store (line_id, text, prediction) for every arriving line."""
     scored = score_lines(lines, rules, embedding, kind, classifier)
     out = scored.select("line_id", F.col("line").alias("text"), "prediction")
-    return _start(out.writeStream.format("parquet").option("path", out_dir), checkpoint, trigger)
+    return start_stream(out.writeStream.format("parquet").option("path", out_dir), checkpoint, trigger)
 
 
 # -- CSV output ----------------------------------------------------------------
@@ -115,7 +117,7 @@ def start_scores(lines: DataFrame, rules: TextRules, embedding, kind: str, class
 def start_csv_output(rows: DataFrame, out_dir: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Append each non-empty micro-batch as headerless CSV, exactly once."""
-    return _foreach(rows, sinks.idempotent_batches(out_dir, sinks.write_csv), checkpoint, trigger)
+    return start_with_batches(rows, sinks.idempotent_batches(out_dir, sinks.write_csv), checkpoint, trigger)
 
 
 def read_csv_output(spark: SparkSession, out_dir: str, schema: str = "text string, prediction double") -> DataFrame:
@@ -134,7 +136,7 @@ def start_nonempty_output(lines: DataFrame, out_dir: str, checkpoint: str,
     line write nothing, not even an empty file."""
     kept = lines.where(F.length("line") > 0).select("batch_no", "line_id", "line")
     handler = sinks.idempotent_batches(out_dir, write_by_arrival_batch)
-    return _foreach(kept, handler, checkpoint, trigger)
+    return start_with_batches(kept, handler, checkpoint, trigger)
 
 
 def read_nonempty_output(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -176,7 +178,7 @@ def start_message_archive(lines: DataFrame, rules: TextRules, out_dir: str, chec
         finally:
             batch.unpersist()
 
-    return _foreach(lines.select("line"), handle, checkpoint, trigger)
+    return start_with_batches(lines.select("line"), handle, checkpoint, trigger)
 
 
 def read_message_archive(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -206,7 +208,7 @@ def batch_volume(batch: DataFrame) -> DataFrame:
 def start_batch_volume(lines: DataFrame, out_dir: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     handler = sinks.idempotent_batches(out_dir, sinks.write_parquet, prepare=batch_volume)
-    return _foreach(lines, handler, checkpoint, trigger)
+    return start_with_batches(lines, handler, checkpoint, trigger)
 
 
 def read_batch_volume(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -238,7 +240,7 @@ def start_sent_minute_counts(lines: DataFrame, out_dir: str, checkpoint: str, al
     counts = sent_minute_counts(lines, allowance).select(
         F.col("clock_window.start").alias("clock_start"), "window_start", "lines")
     handler = sinks.idempotent_batches(out_dir, sinks.write_parquet)
-    return _foreach(counts, handler, checkpoint, trigger, output_mode="update")
+    return start_with_batches(counts, handler, checkpoint, trigger, output_mode="update")
 
 
 def read_sent_minute_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -262,7 +264,7 @@ def start_sentiment_by_batch(lines: DataFrame, rules: TextRules, embedding, kind
                      F.count(F.when(F.col("prediction") == 0.0, 1)).alias("negative")))
 
     handler = sinks.idempotent_batches(out_dir, sinks.write_parquet, prepare=counts)
-    return _foreach(scored, handler, checkpoint, trigger)
+    return start_with_batches(scored, handler, checkpoint, trigger)
 
 
 def read_sentiment_by_batch(spark: SparkSession, out_dir: str) -> DataFrame:
