@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.functions.cleaner import text_rules
 from sentiflow.functions.labels import binarize_label
-from sentiflow.operators import metrics
+from sentiflow.operators import error_bars, metrics
 from sentiflow.sources import tables
 
 DEFAULT_MODEL = "linear_svc"
@@ -58,6 +58,11 @@ def f1_by_label(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL)
     return metrics.f1_by_label(_pairs(spark, base_dir, model))
 
 
+def model_error_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stored model's metrics with their error range, and how surely it is the best."""
+    return error_bars.error_bars(_pairs(spark, base_dir, None))
+
+
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion counts and metrics for every stored model, side by side."""
     return metrics.compare_models(_pairs(spark, base_dir, None))
