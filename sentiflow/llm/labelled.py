@@ -24,4 +24,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
     picked = known.where("label = 0").orderBy(order).limit(rows_per_class).unionByName(
         known.where("label = 1").orderBy(order).limit(rows_per_class))
     # at most 2 * rows_per_class rows of two numbers
-    return docs.join(F.broadcast(picked), F.col("doc_id") == F.col("labelled_id")).select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("labelled_id")).select("text", "label")

@@ -52,21 +52,21 @@ def repeating_weights(length: int = 3) -> Column:
 def copies(target: Column, size: Column, seed: Column) -> Column:
     """How often a document is taken when its source has ``size`` tokens and a ``target``."""
     rate = F.when(size > 0, target / size).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", seed), 11) / F.lit(2.0**53)
+    draw = F.shiftrightunsigned(F.xxhash64("draw_id", seed), 11) / F.lit(2.0**53)
     return (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("long")
 
 
 def source_plan(sizes: DataFrame, seed: int = 20) -> DataFrame:
     """One row per source: source, source_size, weight, target, and the seed its documents are drawn with.
 
-    ``sizes`` holds doc_id, source and size. A few very long documents can
+    ``sizes`` holds draw_id, source and size. A few very long documents can
     carry one draw far from the target, so each source is drawn with DRAWS
     seeds and keeps the one whose words come nearest.
     """
     targets = stored(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")),
                                     repeating_weights()), "source-targets")
     seeds = F.explode(F.sequence(F.lit(seed), F.lit(seed + DRAWS - 1))).alias("seed")
-    drawn = _with_source(sizes, targets).select("source", "doc_id", "size", "source_size", "target", seeds)
+    drawn = _with_source(sizes, targets).select("source", "draw_id", "size", "source_size", "target", seeds)
     words = F.sum(copies(F.col("target"), F.col("source_size"), F.col("seed")) * F.col("size"))
     nearest = (drawn.groupBy("source", "target", "seed").agg(words.alias("words"))
                .groupBy("source").agg(F.min_by("seed", F.struct(F.abs(F.col("words") - F.col("target")), "seed")).alias("seed")))
@@ -79,16 +79,22 @@ def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.join(named, F.col("source").eqNullSafe(F.col("planned_source"))).drop("planned_source")
 
 
+def _draw_id() -> Column:
+    """What a document's draws follow from: its id, or its text if it has none."""
+    return F.coalesce("doc_id", F.xxhash64("text"))
+
+
 def _sizes(docs: DataFrame) -> DataFrame:
-    return stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
+    return stored(docs.select("doc_id", _draw_id().alias("draw_id"), "source", word_count(F.col("text")).alias("size")),
+                  "document-sizes")
 
 
 def plan_mix(docs: DataFrame, seed: int = 20) -> DataFrame:
     """One row per document: its size in words, its source's size and target, and the words taken.
 
     Null or blank text has size 0 and takes nothing; a null source is a
-    source of its own; repeated rows are drawn alike; an empty table gives an
-    empty result.
+    source of its own; repeated rows are drawn alike, and so are documents
+    without doc_id that have the same text; an empty table gives an empty result.
     """
     sizes = _sizes(docs)
     taken = copies(F.col("target"), F.col("source_size"), F.col("seed"))
@@ -99,10 +105,7 @@ def plan_mix(docs: DataFrame, seed: int = 20) -> DataFrame:
 
 def mix(docs: DataFrame, seed: int = 20) -> DataFrame:
     """The mixed corpus: each document as many times as ``plan_mix`` takes it."""
-    plan = source_plan(_sizes(docs), seed).select(
-        F.col("source").alias("mix_source"),
-        F.struct("source_size", "target", "seed").alias("mix_plan"))
-    taken = copies(F.col("mix_plan.target"), F.col("mix_plan.source_size"), F.col("mix_plan.seed"))
-    return (docs.join(plan, F.col("source").eqNullSafe(F.col("mix_source")))
-            .withColumn("mix_copy", F.explode(F.array_repeat(F.lit(1), taken.cast("int"))))
-            .select(*[docs[c] for c in docs.columns]))
+    rows = docs.select(F.struct("*").alias("document"), _draw_id().alias("draw_id"), "source")
+    taken = copies(F.col("target"), F.col("source_size"), F.col("seed"))
+    return (_with_source(rows, source_plan(_sizes(docs), seed))
+            .select("document", F.explode(F.array_repeat(F.lit(1), taken.cast("int")))).select("document.*"))

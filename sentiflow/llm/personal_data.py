@@ -39,7 +39,16 @@ ADDRESS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 DIGITS = re.compile(r"[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-ACCOUNT = re.compile(r"[ \t]*[.:#=]?[ \t]*((?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{2,4}){3,8}|[0-9](?:[ -]?[0-9]){5,}))(?![A-Za-z0-9])")
+#: What may stand between a cue and its number.
+GAP = re.compile(r"[ \t]*[.:#=]?[ \t]*")
+NUMBER = re.compile(r"[0-9](?:[ -]?[0-9]){5,}+(?![A-Za-z0-9])")
+INTERNATIONAL = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9])+")
+#: Characters of an international bank account number by country.
+ACCOUNT_LENGTHS = {country: int(length) for country, length in re.findall("([A-Z]{2})([0-9]{2})", """
+    AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 FR27
+    GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27
+    MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27 ST25 SV28 TL23
+    TN24 TR26 UA29 VA22 VG24 XK20""")}
 LOGIN = re.compile(r"[^\s/:@]+:[^\s/@]+(?=@[A-Za-z0-9-])")
 
 Span = tuple[str, int, int]
@@ -51,6 +60,23 @@ def luhn(digits: str) -> bool:
     return sum(doubled) % 10 == 0
 
 
+def account_end(text: str, at: int) -> int | None:
+    """Where the account number that begins at ``at`` ends, or None if there is no valid one.
+
+    An international number has its country's length and the right check
+    digits; any other has six digits at least. Neither runs on into more
+    letters or digits.
+    """
+    if match := NUMBER.match(text, at):
+        return match.end()
+    match = INTERNATIONAL.match(text, at)
+    places = [i for i in range(at, match.end()) if text[i] != " "][:ACCOUNT_LENGTHS.get(text[at:at + 2], 0)] if match else []
+    if not places or len(places) < ACCOUNT_LENGTHS[text[at:at + 2]] or text[places[-1] + 1:places[-1] + 2].isalnum():
+        return None
+    number = "".join(text[i] for i in places[4:] + places[:4])
+    return places[-1] + 1 if int("".join(str(int(c, 36)) for c in number)) % 97 == 1 else None
+
+
 def anchors() -> ahocorasick.Automaton:
     """Automaton over all anchors; a match yields the anchor's kind and length."""
     automaton = ahocorasick.Automaton()
@@ -104,8 +130,9 @@ def finder() -> Callable[[str], list[Span]]:
                     take("phone", at, match.end(), 8 <= len(re.sub("[^0-9]", "", match[0])) <= 15)
             elif anchor == "cue":
                 bounded = at == 0 or not text[at - 1].isalnum()
-                if bounded and at >= after["account"] and (match := ACCOUNT.match(text, last + 1)):
-                    take("account", match.start(1), match.end(1), True)
+                begin = GAP.match(text, last + 1).end()
+                if bounded and at >= after["account"] and (end := account_end(text, begin)):
+                    take("account", begin, end, True)
             elif at >= after["login"] and (match := LOGIN.match(text, last + 1)):
                 take("login", match.start(), match.end(), True)
         return [span for kind in KINDS for span in found[kind]]

@@ -23,6 +23,7 @@ from sentiflow.llm import (
     queries,
     toxicity,
 )
+from sentiflow.llm.labelled import labelled_sample
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, copies string, node string, bucket string"
 
@@ -220,6 +221,45 @@ def test_personal_data_spans():
                      ("phone", "+1 (555) 010-9999"), ("account", "DE89 3704 0044 0532 0130 00")]
 
 
+def test_account_numbers_end_where_they_should():
+    # Made-up accounts: a sample number with the next word in capitals, one wrong digit, numbers that run on.
+    cases = {"IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFF": "DE89 3704 0044 0532 0130 00", "iban GB82WEST12345698765432.": "GB82WEST12345698765432",
+             "IBAN DE88 3704 0044 0532 0130 00": None, "IBAN DE89370400440532013000X": None, "IBAN ZZ00 1234 1234": None,
+             "ssn 123-456-789x": None, "SSN: 123-45-6789, born": "123-45-6789", "iban": None}
+    for text, account in cases.items():
+        assert [text[a:b] for kind, a, b in personal_data.finder()(text) if kind == "account"] == [account] * bool(account), text
+
+
+def test_base_spans_equal_plain_patterns():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+
+    def valid(kind, text):
+        digits = [int(c) for c in text if "0" <= c <= "9"]
+        return {"email": lambda: True, "ip": lambda: all(int(p) <= 255 for p in text.split(".")),
+                "card": lambda: 16 <= len(digits) <= 19 and sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits[::-1])) % 10 == 0,
+                "phone": lambda: 8 <= len(digits) <= 15}[kind]()
+
+    draw = random.Random(9)
+    parts = ["@", ".", "a", "b-c", "1", "25", "4111 1111 1111 111", "1", "+", " ", "-", "(", "é", "10.0.0.", "iban", "//", "٣"]
+    for _ in range(20000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 12)))
+        expected = [(kind, *m.span()) for kind, pattern in plain.items() for m in re.finditer(pattern, text) if valid(kind, m[0])]
+        assert [s for s in personal_data.finder()(text) if s[0] in plain] == expected, text
+
+
+def test_extra_columns_may_have_any_name(spark):
+    """Columns that the operators use inside don't clash with those of the table, and missing ids don't skew a mix."""
+    rows = [(None, f"word{i} " * 10, "s", "x", "y", "z", 1) for i in range(400)] + [(1, "a " * 4000, "t", "x", "y", "z", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, target string, seed string, draw_id string, label int")
+    mixed = mixing.mix(docs)
+    assert mixed.columns == docs.columns
+    plan = mixing.plan_mix(docs).where("doc_id IS NULL").agg(F.sum("taken"), F.max("target")).first()
+    assert abs(plan[0] - plan[1]) < 0.1 * plan[1]
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    assert [r.label for r in labelled_sample(docs, labels, "quality", F.lit(True), 5).collect()] == [1]
+
+
 def test_tokens_equal_the_tokenizer_library():
     ranks = byte_bpe.read_ranks(queries.default_vocabulary())
     codec = byte_bpe.Codec(ranks)
