@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.functions.labels import binarize_label as label_of
-from sentiflow.operators import prepare, profile
+from sentiflow.operators import erasure, prepare, profile
 from sentiflow.plans.common import text_rules, valid_messages
 from sentiflow.session import scratch_path
 from sentiflow.sources import tables
@@ -70,6 +70,17 @@ def dedupe_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepare.dedupe_rows(tables.corpus(spark, base_dir))
 
 
+def erase_authors(spark: SparkSession, base_dir: str, handles: DataFrame | None = None, root: str | None = None) -> DataFrame:
+    """Store the export, honour deletion requests on it, and read it back.
+
+    Without ``handles`` the busiest authors stand in for the requests.
+    """
+    root, corpus = root or scratch_path(spark, "stored-export"), tables.corpus(spark, base_dir)
+    erasure.store_export(spark, root, corpus)
+    erasure.erase_authors(spark, root, handles if handles is not None else erasure.busiest_handles(corpus))
+    return erasure.read_export(spark, root)
+
+
 def conflicting_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Message ids labelled both positive and negative."""
     return prepare.conflicting_labels(tables.corpus(spark, base_dir))

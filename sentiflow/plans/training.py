@@ -81,15 +81,18 @@ def fit_embedding(messages: DataFrame, size: int = DEFAULT_SIZE, seed: int = DEF
 
 def train_models(corpus: DataFrame, rules: TextRules, kinds: list[str], embedding_path: str,
                  classifier_paths: dict[str, str], size: int = DEFAULT_SIZE, seed: int = DEFAULT_SEED,
-                 embedding: M.Word2VecModel | None = None, word2vec_params: dict | None = None) -> SavedModels:
+                 embedding: M.Word2VecModel | None = None, word2vec_params: dict | None = None,
+                 more: DataFrame | None = None) -> SavedModels:
     """Fit the embedding (unless given) and each classifier kind; save all.
 
+    ``more`` holds further messages to train on, as text and label (double).
     Training features are computed once and kept (memory, spilling to disk)
     for every classifier fit, then released.
     """
     for kind in kinds:
         M.check_kind(kind)
-    train = labelled_split(corpus, seed).where(F.col("split") == "train")
+    train = labelled_split(corpus, seed).where(F.col("split") == "train").select("text", "label")
+    train = train.unionByName(more) if more is not None else train
     sentences = training_messages(train, rules, ["label"], seed).persist(StorageLevel.MEMORY_AND_DISK)
     features = None
     try:

@@ -115,9 +115,13 @@ def start_scores(lines: DataFrame, rules: TextRules, embedding, kind: str, class
 # -- CSV output ----------------------------------------------------------------
 
 def start_csv_output(rows: DataFrame, out_dir: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Append each non-empty micro-batch as headerless CSV, exactly once."""
-    return start_with_batches(rows, sinks.idempotent_batches(out_dir, sinks.write_csv), checkpoint, trigger)
+                     trigger: dict | None = None, files: int | None = None) -> StreamingQuery:
+    """Append each non-empty micro-batch as headerless CSV, exactly once.
+
+    ``files`` is the most files a micro-batch may leave; by default every task writes one.
+    """
+    handler = sinks.idempotent_batches(out_dir, sinks.write_csv, prepare=lambda b: b.coalesce(files) if files else b)
+    return start_with_batches(rows, handler, checkpoint, trigger)
 
 
 def read_csv_output(spark: SparkSession, out_dir: str, schema: str = "text string, prediction double") -> DataFrame:
@@ -277,7 +281,7 @@ def read_sentiment_by_batch(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def serve_stream_scores(lines: DataFrame, rules: TextRules, embedding_path: str, kind: str,
                         classifier_path: str, out_dir: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, files: int | None = None) -> StreamingQuery:
     """The live job: score every arriving line with the saved models and
     append (text, prediction) as headerless CSV per non-empty micro-batch.
 
@@ -290,4 +294,4 @@ def serve_stream_scores(lines: DataFrame, rules: TextRules, embedding_path: str,
     classifier = M.load_classifier(kind, classifier_path)
     scored = score_lines(lines, rules, embedding, kind, classifier)
     out = scored.where(F.length("line") > 0).select(F.col("line").alias("text"), "prediction")
-    return start_csv_output(out, out_dir, checkpoint, trigger)
+    return start_csv_output(out, out_dir, checkpoint, trigger, files)
