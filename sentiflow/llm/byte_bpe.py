@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import duckdb
@@ -31,7 +31,7 @@ MAX_JOINED = 64
 #: Pieces a task remembers. Half of them are forgotten when it is full: those not seen for longest.
 REMEMBERED = 400_000
 #: Characters encoded, and tokens decoded, at a time.
-ENCODED_AT_ONCE, DECODED_AT_ONCE = 1_000_000, 250_000
+ENCODED_AT_ONCE, DECODED_AT_ONCE = 500_000, 250_000
 
 #: A pair is one number, the left token * 65536 + the right one; a piece's best
 #: pair is one number too, rank * 256 + place.
@@ -189,6 +189,39 @@ def _slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return zip(cuts[:-1], cuts[1:], strict=True)
 
 
+def _encoded(own: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (doc_id, text) to (doc_id, ids)."""
+    for batch in batches:
+        texts = [t or "" for t in batch.column(1).to_pylist()]
+        for begin, end in _slices(np.array([len(t) for t in texts]), ENCODED_AT_ONCE) if texts else ():
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, end - begin), own.encode(texts[begin:end])],
+                                             names=["doc_id", "ids"])
+
+
+def _decoded(own: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (doc_id, ids) to (doc_id, ids, data)."""
+    for batch in batches:
+        ids = batch.column(1)
+        for begin, end in _slices(np.diff(ids.offsets.to_numpy()), DECODED_AT_ONCE) if len(ids) else ():
+            part = batch.slice(begin, end - begin)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(own.decode(part.column(1)), pa.binary())],
+                                             names=["doc_id", "ids", "data"])
+
+
+def _applied(rows: DataFrame, vocabulary: str, steps: list[Callable], columns: str) -> DataFrame:
+    """Run the steps one after the other in one Python worker a task."""
+    ranks = rows.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(ranks.value)
+        for step in steps:
+            batches = step(own, batches)
+        yield from batches
+        own.rest()
+
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {columns}")
+
+
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """doc_id and the token ids of every text; null and empty texts have no ids.
 
@@ -196,41 +229,22 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     receive its content. Strings of special tokens are ordinary text. Repeated
     rows give repeated results; columns besides doc_id and text are ignored.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
-
-    def run(batches):
-        own = codec(ranks.value)
-        for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for begin, end in _slices(np.array([len(t) for t in texts]), ENCODED_AT_ONCE) if texts else ():
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, end - begin), own.encode(texts[begin:end])],
-                                                 names=["doc_id", "ids"])
-        own.rest()
-
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return _applied(docs.select("doc_id", "text"), vocabulary, [_encoded], "ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """The rows of ``encode`` with their texts' bytes in an added column ``data``."""
-    ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
+    return _applied(encoded.select("doc_id", "ids"), vocabulary, [_decoded], "ids array<int>, data binary")
 
-    def run(batches):
-        own = codec(ranks.value)
-        for batch in batches:
-            ids = batch.column(1)
-            for begin, end in _slices(np.diff(ids.offsets.to_numpy()), DECODED_AT_ONCE) if len(ids) else ():
-                part = batch.slice(begin, end - begin)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(own.decode(part.column(1)), pa.binary())],
-                                                 names=["doc_id", "ids", "data"])
-        own.rest()
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, data binary")
+def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """As ``decode`` after ``encode``, with one Python worker a task instead of two."""
+    return _applied(docs.select("doc_id", "text"), vocabulary, [_encoded, _decoded], "ids array<int>, data binary")
 
 
 def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Per document: doc_id, n_tokens, and digests of its ids (decimal, comma-joined) and decoded bytes."""
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    return encode_and_decode(docs, vocabulary).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("data", 256).alias("decoded_sha256"))
