@@ -40,9 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 def encode_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """doc_id, token ids, their number, and whether they decode to the document's text."""
-    vocabulary = default_vocabulary()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs.withColumn("doc_id", F.struct("doc_id", F.sha2("text", 256).alias("sha"))),
-                                              vocabulary), vocabulary)
+    named = docs.withColumn("doc_id", F.struct("doc_id", F.sha2("text", 256).alias("sha")))
+    decoded = byte_bpe.encode_and_decode(named, default_vocabulary())
     return decoded.select("doc_id.doc_id", "ids", F.size("ids").alias("n_tokens"),
                           (F.sha2("data", 256) == F.coalesce("doc_id.sha", F.sha2(F.lit(""), 256))).alias("intact"))
 
