@@ -196,6 +196,54 @@ def test_class_names_never_cut_the_article(spark):
     assert got == {0: text, 1: f"photo\n\n{text}", 2: text, 3: text, 4: f"{text}\n\nnext story"}
 
 
+def test_titles_and_sections_of_an_article_stay(spark):
+    text = "own words " * 20
+    pages = [f"<article><div class='article-header'><h1>Title</h1></div><p>{text}</article>",
+             f"<article><h1 class='entry-header'>Title</h1><p>{text}</article>",
+             f"<article><section class='related-work'>Title</section><p>{text}</article>",
+             f"<article><section class='social-history'>Title</section><p>{text}<div class='related-posts'>next</div></article>"]
+    got = articles(spark, [(i, None, page) for i, page in enumerate(pages)])
+    assert set(got.values()) == {f"Title\n\n{text.strip()}"}
+
+
+def largest_match(a, b):
+    """Nodes that two trees (label, children) share in order, by plain recursion."""
+    if a[0] != b[0]:
+        return 0
+    def rest(i, j):
+        if i == len(a[1]) or j == len(b[1]):
+            return 0
+        return max(rest(i + 1, j), rest(i, j + 1), largest_match(a[1][i], b[1][j]) + rest(i + 1, j + 1))
+    return 1 + rest(0, 0)
+
+
+def test_tree_matching_equals_plain_recursion():
+    rng = random.Random(3)
+
+    def grow(depth):
+        return rng.choice((5, 6)), [grow(depth - 1) for _ in range(rng.randint(0, 3))] if depth else []
+
+    def shape(tree):
+        return [tree[0], *(sign for child in tree[1] for sign in shape(child)), html_text.END]
+
+    matcher = html_text.TreeMatcher()
+    for _ in range(300):
+        a, b = (5, grow(3)[1]), (5, grow(3)[1])
+        page, reference = (matcher.tree(shape(t), [], set()) for t in (a, b))
+        matcher.match(page, reference)
+        assert matcher._matched(page, reference)[0] == largest_match(a, b)
+
+
+def test_constant_texts_meet_in_order():
+    page = html_text.blocks("<ul><li>Home<li>About</ul><p>own<p>Home<ul><li>Home</ul>")
+    other = html_text.blocks("<ul><li>Home<li>About</ul><p>theirs")
+    matcher, constant = html_text.TreeMatcher(), set(page[2]) & set(other[2])
+    trees = [matcher.tree(shape, keys, constant) for _, shape, keys, *_ in (page, other)]
+    assert matcher.match(*trees) == [0, 1]
+    deep = html_text.blocks("<div>" * 5000 + "end")
+    assert matcher.match(matcher.tree(deep[1], deep[2], set()), trees[1]) == []
+
+
 def test_mix_reaches_targets_and_repeats_rows(spark):
     rows = [(i, "w " * 10, "big" if i < 3000 else "small" if i < 3300 else None) for i in range(3600)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
