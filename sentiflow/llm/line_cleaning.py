@@ -1,7 +1,9 @@
 """Line-first cleaning of documents with SQL expressions only.
 
-Each line is judged by itself: lines full of stray marks, navigation menus and
-short boilerplate notices are removed. A document is then rejected when it
+Each line is judged: lines full of stray marks, navigation menus and short
+boilerplate notices are removed. Menus come as one line with signs between the
+entries, or as several short lines in a row that no punctuation ends; a single
+line of that kind is a heading and stays. Blank lines end a menu. A document is then rejected when it
 loses too much of its text that way, when it is too short, or when too many of
 its words lie in passages that it repeats.
 
@@ -10,6 +12,9 @@ Everything is a column expression over one row, so documents never shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,21 +32,51 @@ MAX_MARKS_PER_WORD = 0.25
 #: Signs between the entries of a menu, and how many a line may have per word.
 MENU_SIGNS = r" [|>•·»›/] "
 MAX_SIGNS_PER_WORD = 0.15
-#: Phrases of page notices; a line of up to NOTICE_WORDS words with one is removed.
-NOTICES = ("all rights reserved", "privacy policy", "terms of use", "terms of service", "cookie policy",
-           "accept cookies", "uses cookies", "enable javascript", "subscribe to our newsletter",
-           "skip to content", "lorem ipsum", "click here to", "share this article")
+#: A line of up to ENTRY_WORDS words without one of these marks at its end may be a menu entry;
+#: MENU_LINES of them in a row are a menu.
+END_MARKS = r"""[.,:;!?…"'”’»)\]]\s*$"""
+ENTRY_WORDS, MENU_LINES = 4, 3
+#: Phrases of page notices in English, German, French and Spanish; a line of up to NOTICE_WORDS words with one is removed.
+NOTICES = (
+    "all rights reserved", "privacy policy", "terms of use", "terms of service", "cookie policy", "accept cookies",
+    "uses cookies", "enable javascript", "subscribe to our newsletter", "skip to content", "lorem ipsum",
+    "click here to", "share this article",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "cookies akzeptieren", "verwendet cookies",
+    "javascript aktivieren", "newsletter abonnieren", "zum inhalt springen", "artikel teilen",
+    "tous droits réservés", "politique de confidentialité", "conditions d'utilisation", "accepter les cookies",
+    "utilise des cookies", "activer javascript", "abonnez-vous à notre newsletter", "aller au contenu", "partager cet article",
+    "todos los derechos reservados", "política de privacidad", "condiciones de uso", "aceptar cookies", "utiliza cookies",
+    "activar javascript", "suscríbete a nuestro boletín", "saltar al contenido", "compartir este artículo")
 NOTICE_WORDS = 25
 
 
-def lines(text: Column) -> Column:
-    """The lines of a text that have a word."""
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(NON_SPACE_CLASS))
+def worded(lines_: Column) -> Column:
+    """The lines that have a word."""
+    return F.filter(lines_, lambda line: line.rlike(NON_SPACE_CLASS))
+
+
+def _spaced_words(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
+def menu_entries(lines_: Column) -> Column:
+    """For each line, whether it is as short and open-ended as a menu entry."""
+    return F.transform(lines_, lambda line: (_spaced_words(line) <= ENTRY_WORDS) & line.rlike(NON_SPACE_CLASS) & ~line.rlike(END_MARKS))
+
+
+def clean_only(lines_: Column, entries: Column) -> Column:
+    """The lines that pass every rule; ``entries`` is a stored column of their ``menu_entries``."""
+    def in_menu(i: Column) -> Column:
+        runs = [[F.coalesce(F.get(entries, i + at), F.lit(False)) for at in range(first, first + MENU_LINES)]
+                for first in range(1 - MENU_LINES, 1)]
+        return reduce(or_, [reduce(and_, run) for run in runs])
+
+    return F.filter(lines_, lambda line, i: clean_line(line) & ~in_menu(i))
 
 
 def clean_line(line: Column) -> Column:
-    """Whether a line passes the punctuation, navigation and boilerplate rules."""
-    count = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    """Whether a line by itself passes the punctuation, navigation and boilerplate rules."""
+    count = _spaced_words(line)
     marks = F.regexp_count(line, F.lit(STRAY_MARKS))
     signs = F.regexp_count(line, F.lit(MENU_SIGNS))
     notice = (count <= NOTICE_WORDS) & F.lower(line).rlike("|".join(NOTICES))
@@ -89,21 +124,23 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     parts = docs.select("doc_id", text.alias("text")).select(
         "doc_id",
         words(F.col("text")).alias("words"),
-        lines(F.col("text")).alias("lines"),
+        F.split("text", "\n").alias("lines"),
         F.length(F.regexp_replace("text", SPACE_CLASS + "+", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"))
     hashed = parts.select(
         "doc_id", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols", "lines",
+        menu_entries(F.col("lines")).alias("entries"),
         _windows(F.col("words")).alias("windows"))
     ordered = hashed.withColumn("ordered", F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"),
         F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))))
     counted = ordered.select(
         "doc_id", "n_words", "word_chars", "n_symbols",
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        (F.size(worded(F.col("lines"))) - F.size(F.array_distinct(worded(F.col("lines"))))).cast("long").alias("n_dup_lines"),
         F.when(F.col("ordered").isNull(), F.lit(0)).otherwise(
             _covered(_repeated_starts(F.col("ordered")))).cast("long").alias("n_repeat_words"),
-        (_total_length(F.filter("lines", clean_line)) / F.greatest(_total_length(F.col("lines")), F.lit(1)))
+        (_total_length(worded(clean_only(F.col("lines"), F.col("entries"))))
+         / F.greatest(_total_length(worded(F.col("lines"))), F.lit(1)))
         .alias("kept_text"))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED)
     return counted.select(
@@ -113,4 +150,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 def clean_lines(docs: DataFrame) -> DataFrame:
     """The documents with only their clean lines left; null text stays null."""
-    return docs.withColumn("text", F.array_join(F.filter(F.split("text", "\n"), clean_line), "\n"))
+    every = docs.select(F.struct("*").alias("document"), F.split("text", "\n").alias("lines"))
+    judged = every.select("document", "lines", menu_entries(F.col("lines")).alias("entries"))
+    text = F.array_join(clean_only(F.col("lines"), F.col("entries")), "\n")
+    return judged.select(F.col("document").withField("text", text).alias("document")).select("document.*")

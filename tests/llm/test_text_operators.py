@@ -261,6 +261,19 @@ def test_lines_and_repeats(docs):
     assert got[5].kept and got[6].n_words == 0 and got[6].base_failed
 
 
+def test_menus_and_notices_go_line_by_line(spark):
+    story = "A heading\n\nThe first sentence of a story ends here.\nShort one.\nNo end"
+    texts = {0: (story, story), 1: (f"Home\nAbout us\nContact\nLog in\n\n{story}", f"\n{story}"),
+             2: (f"{story}.\nAlle Rechte vorbehalten 2031\nTous droits réservés", f"{story}."),
+             3: ("Home | News | Sports | More\nstay.", "stay."), 4: (None, None), 5: ("", "")}
+    df = spark.createDataFrame([(i, raw, 1) for i, (raw, _) in texts.items()], "doc_id long, text string, lines int")
+    assert {r.doc_id: r.text for r in line_cleaning.clean_lines(df).collect()} == {i: clean for i, (_, clean) in texts.items()}
+    menu = "\n".join(f"Entry {i}" for i in range(30))
+    long = spark.createDataFrame([(1, menu), (2, menu.replace("\n", ".\n") + "."), (3, "word\n" * 200_000)], "doc_id long, text string")
+    kept = {r.doc_id: (r.kept, r.kept_text) for r in line_cleaning.judge_documents(long).collect()}
+    assert kept[1] == (False, 0.0) and kept[2] == (True, 1.0) and not kept[3][0]
+
+
 def test_personal_data_spans():
     # Made-up personal data: addresses of example domains, a test card number, an invented account.
     text = "a.b@mail.example.com 10.0.0.256 10.0.0.25 card 4111 1111 1111 1111, +1 (555) 010-9999 IBAN: DE89 3704 0044 0532 0130 00"
