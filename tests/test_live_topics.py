@@ -101,3 +101,13 @@ def test_repeats_are_dropped_also_over_a_restart(spark, tmp_path):
         repeats.start_without_repeats(lines, out, checkpoint, NOW, allowance=5).awaitTermination()
     found = [tuple(r) for r in spark.read.parquet(out).collect()]
     assert set(found) == expected and len(found) == len(expected)
+
+
+def test_different_lines_are_remembered_in_few_groups(spark, tmp_path):
+    rows = feed([f"line {n}" for n in range(900)], 900)
+    lines = arriving(spark, rows, str(tmp_path / "in"), [])
+    query = repeats.start_without_repeats(lines, str(tmp_path / "out"), str(tmp_path / "checkpoint"), NOW, allowance=900)
+    query.awaitTermination()
+    held = [progress["stateOperators"][0]["numRowsTotal"] for progress in query.recentProgress if progress["stateOperators"]]
+    assert 0 < max(held) <= repeats.GROUPS
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len({row[-1] for row in rows}) > repeats.GROUPS
