@@ -79,3 +79,11 @@ def test_bare_lines_are_archived_once(spark, small, tmp_path):
     assert sorted(r[2:] for r in jobs.read_message_volume(spark, out).collect()) == [(1, 0, 0, 0), (4, 1, 1, 1)]
     run("second")
     assert jobs.read_message_archive(spark, out).count() == 10
+
+
+def test_classifiers_train_in_fewer_tasks_than_word_vectors(spark):
+    messages = spark.createDataFrame([(float(n % 2), ["a", "b"]) for n in range(400)], "label double, tokens array<string>")
+    messages = messages.repartition(100)
+    embedding = training.fit_embedding(messages, 3, minCount=1, numPartitions=1)
+    features = training.classifier_features(embedding, messages)
+    assert features.rdd.getNumPartitions() == 13 and features.count() == 400
