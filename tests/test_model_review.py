@@ -81,6 +81,19 @@ def test_bare_lines_are_archived_once(spark, small, tmp_path):
     assert jobs.read_message_archive(spark, out).count() == 10
 
 
+def test_default_pairs_share_the_cleaned_messages(spark, small, monkeypatch):
+    fitted = []
+
+    def fit(sentences, kinds, embedding_path, classifier_paths, size):
+        fitted.append((sentences, size))
+        return training.SavedModels(embedding_path, classifier_paths, size)
+
+    monkeypatch.setattr(training, "fit_models", fit)
+    pairs = model_review.train_default_pairs(spark, small)
+    assert len(pairs) == 6 and [size for _, size in fitted] == [15, 100]
+    assert fitted[0][0] is fitted[1][0]
+
+
 def test_classifiers_train_in_fewer_tasks_than_word_vectors(spark):
     messages = spark.createDataFrame([(float(n % 2), ["a", "b"]) for n in range(400)], "label double, tokens array<string>")
     messages = messages.repartition(100)
