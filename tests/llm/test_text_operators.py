@@ -155,6 +155,43 @@ def test_every_place_of_a_passage_is_found(spark):
         assert all(at <= first < last <= at + 60 for at, (first, last) in zip(starts, found[doc], strict=True))
 
 
+def test_copied_passages_have_their_true_ends(spark):
+    rows, places = [], set()
+    for i in range(20):
+        shared = prose(400 + i, 60).split()
+        rows += [(i, " ".join(prose(500 + i, 50 + i).split() + shared + prose(600 + i, 40).split())),
+                 (100 + i, " ".join(prose(700 + i, 90).split() + shared + prose(800 + i, 30 + i).split()).upper())]
+        places.add((100 + i, 90, 150, i, 50 + i, 110 + i))
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).drop("seeds").collect()
+    assert {tuple(r) for r in got} == places and len(got) == 20
+
+
+def test_scattered_phrases_are_no_passage(spark):
+    phrases, texts = prose(30, 90).split(), []
+    for seed in (31, 32):
+        own = prose(seed, 120).split()
+        texts.append(" ".join(" ".join(phrases[9 * i:9 * i + 9] + own[12 * i:12 * i + 12]) for i in range(10)))
+    assert passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).count() == 0
+
+
+def test_alignment_equals_plain_recursion():
+    draw = random.Random(5)
+    for _ in range(200):
+        pairs = [[[draw.randint(0, 3) for _ in range(draw.randint(0, 14))] for _ in "ab"] for _ in range(3)]
+        expected = []
+        for a, b in pairs:
+            shared = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+            for i, j in ((i, j) for i in range(len(a)) for j in range(len(b))):
+                shared[i + 1][j + 1] = max(shared[i][j + 1], shared[i + 1][j], shared[i][j] + (a[i] == b[j]))
+            expected.append(max(4 * n - i - j for i, row in enumerate(shared) for j, n in enumerate(row)))
+        sides = []
+        for side in (0, 1):
+            counts = np.array([len(pair[side]) for pair in pairs])
+            sides.append((np.array([w for pair in pairs for w in pair[side]], dtype=np.int32), np.cumsum(counts) - counts, counts))
+        own, source, same = passages.align(*sides)
+        assert (4 * same - own - source).tolist() == expected
+
+
 def test_chain_prefers_order_over_number():
     found = passages.chains(np.array([0, 10, 20, 30]), np.array([100, 5, 120, 130]))
     assert found == [[0, 2, 3], [1]]
