@@ -1,6 +1,7 @@
 """The cleaner on hand-traced examples, including null, empty and blank text."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sentiflow.functions import text as X
 from sentiflow.functions.cleaner import text_rules
@@ -79,6 +80,13 @@ def test_rule_introduced_by_earlier_replacement(spark):
     assert df.select(X.rewrite("text", rules)).first()[0] == "a qq why qq b"
 
 
+def test_only_rules_whose_words_occur_are_tried(spark, rules):
+    # Made-up messages: letters of many keys occur inside other words.
+    df = spark.createDataFrame([("our king runs through burning grounds",), ("see u soon",)], "text string")
+    tried = df.select(F.transform(X._candidate_rules(F.col("text"), rules.rules), lambda r: r["key"]).alias("k")).collect()
+    assert [r.k for r in tried] == [[], ["u"]]
+
+
 def test_steps_keep_null(spark):
     df = spark.createDataFrame([(None,)], "text string")
     steps = [X.lowercase("text"), X.remove_urls("text"), X.strip_punctuation("text"), X.strip_digits("text"),
