@@ -60,6 +60,17 @@ def test_csv_output_skips_empty_batches_and_survives_restart(spark, tmp_path):
     assert jobs.read_csv_output(spark, out).count() == 7
 
 
+def test_lines_of_one_file_are_dealt_to_several_tasks(spark, tmp_path):
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.range(1000).selectExpr("id AS line_id", "0L AS batch_no", "current_timestamp() AS received_at", "current_timestamp() AS sent_at",
+                                 "'line ' || id AS line").coalesce(1).write.parquet(landing)
+    lines = sources.landed_lines(spark, landing, tasks=4).select("line", F.spark_partition_id().alias("task"))
+    finish(jobs.start_with_batches(lines, lambda batch, _: batch.write.parquet(out), str(tmp_path / "ckpt"), AVAILABLE_NOW))
+    rows = spark.read.parquet(out)
+    assert rows.select("line").distinct().count() == rows.count() == 1000
+    assert rows.select("task").distinct().count() == 4
+
+
 def test_retried_batch_is_not_written_twice(spark, tmp_path):
     from sentiflow.streaming import sinks
     out = str(tmp_path / "out")
