@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from sentiflow.functions.labels import binarize_label
 from sentiflow.operators.prepare import validation_reason
-from sentiflow.session import stored
+from sentiflow.session import path_exists, stored
 from sentiflow.sources import tables, versions
 
 #: Shards of a new table. Choose so many that one shard of the final table fits a few tasks.
 SHARDS = 16
+#: Rows of a shard that one task combines.
+PART_ROWS = 500_000
 #: Copies of a row that are written out at a time.
 COPIES_AT_ONCE = 10_000
 
@@ -41,6 +43,16 @@ def _shard(shards: int) -> Column:
     return F.pmod(F.xxhash64("msg_id"), F.lit(shards)).cast("int")
 
 
+def _dealt(rows: DataFrame, shard: Column, touched: int, size: int) -> DataFrame:
+    """Rows with their ``shard`` and ``part``, all rows of a part in one task.
+
+    One shuffle serves both the grouping by message and the writing by shard.
+    """
+    parts = -(-size // (PART_ROWS * max(touched, 1))) or 1
+    part = F.pmod(F.xxhash64("msg_id", F.lit("part")), F.lit(parts)).cast("int")
+    return rows.withColumns({"shard": shard, "part": part}).repartition(parts * max(touched, 1), "shard", "part")
+
+
 def _written_out(readings: DataFrame) -> DataFrame:
     """One row per copy, in steps, so that no array holds all copies of a row."""
     steps = F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / COPIES_AT_ONCE)))
@@ -69,28 +81,35 @@ def apply_delivery(spark: SparkSession, root: str, name: str, delivery: DataFram
     touched = [row[0] for row in arrived.select(shard).distinct().collect()]  # at most one number a shard
     held = versions.read_folders(spark, root, [state["training"][str(s)] for s in touched if str(s) in state["training"]],
                                  TRAINING)
-    readings = held.unionByName(arrived).withColumn("settled", F.lit(False))
-    known_conflicts = (versions.read_folders(spark, root, state["conflicts"], CONFLICTS)
-                       .join(arrived.select("msg_id"), "msg_id", "left_semi").select("msg_id").distinct())
+    readings = held.unionByName(arrived)
+    known_conflicts = versions.read_folders(spark, root, state["conflicts"], CONFLICTS).select("msg_id").distinct()
 
     # one row per message, however many rows it has: it agrees if its least and its greatest reading are the same
-    reading = F.struct("label", "text")
-    everything = readings.unionByName(known_conflicts.withColumn("settled", F.lit(True)), allowMissingColumns=True)
-    messages = stored(everything.groupBy("msg_id").agg(
-        F.min(F.when(~F.col("settled"), reading)).alias("least"), F.max(F.when(~F.col("settled"), reading)).alias("greatest"),
-        F.sum("copies").alias("copies"), F.max("settled").alias("settled")), "messages")
-    contradicted = F.col("settled") | (F.col("least") != F.col("greatest"))
-
-    agreed = messages.where(~contradicted).select("msg_id", "least.label", "least.text", "copies", shard.alias("shard"))
-    training = versions.write_folder(agreed.repartition(len(touched) or 1, "shard"), root, "training", ["shard"])
-    conflicts = _written_out(readings.join(messages.where(contradicted).select("msg_id"), "msg_id", "left_semi"))
+    reading = F.when(~F.col("settled"), F.struct("label", "text"))
+    everything = readings.withColumn("settled", F.lit(False)).unionByName(
+        known_conflicts.where(shard.isin(touched)).withColumn("settled", F.lit(True)), allowMissingColumns=True)
+    messages = _dealt(everything, shard, len(touched), readings.count()).groupBy("shard", "part", "msg_id").agg(
+        F.min(reading).alias("least"), F.max(reading).alias("greatest"),
+        F.sum("copies").alias("copies"), F.max("settled").alias("settled")).where("least IS NOT NULL")
+    agreed = ~F.col("settled") & (F.col("least") == F.col("greatest"))
+
+    # written once: agreed messages by shard, and beside them the ids of contradicted ones
+    written = versions.write_folder(messages.select(
+        "msg_id", *[F.when(agreed, F.col(c)).alias(c.split(".")[-1]) for c in ("least.label", "least.text", "copies")],
+        agreed.alias("agreed"), "shard"), root, "training", ["agreed", "shard"])
+    messages = versions.read_folders(spark, root, [written], f"{TRAINING}, agreed boolean, shard int")
+    # read by its own folder, so that Spark knows how small it is and needn't shuffle the readings
+    aside = f"{written}/agreed=false"
+    contradicted = versions.read_folders(spark, root, [aside] if path_exists(spark, f"{root.rstrip('/')}/{aside}") else [],
+                                         "msg_id bigint").select("msg_id")
+    conflicts = _written_out(readings.join(contradicted, "msg_id", "left_semi"))
     state["conflicts"].append(versions.write_folder(conflicts, root, "conflicts"))
     state["quarantine"].append(rejected)
-    filled = {row[0] for row in agreed.select("shard").distinct().collect()}
+    filled = {row[0] for row in messages.where("agreed").select("shard").distinct().collect()}
     for s in touched:
         state["training"].pop(str(s), None)
         if s in filled:
-            state["training"][str(s)] = f"{training}/shard={s}"
+            state["training"][str(s)] = f"{written}/agreed=true/shard={s}"
     state["deliveries"].append(name)
     versions.publish(spark, root, number + 1, state)
     return True
