@@ -1,13 +1,11 @@
 """The stored training table: laws that hold for any division and order of deliveries."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sentiflow.operators import training_table
-from sentiflow.session import checkpoint_root
+from sentiflow.session import stored
 from sentiflow.sources import tables, versions
 
 COLUMNS = "target string, msg_id bigint, posted string, flag string, handle string, text string"
@@ -71,13 +69,11 @@ def test_odd_export_adds_up(spark, odd, tmp_path):
     assert ids == rows and copies + aside == corpus.count()
 
 
-def test_a_delivery_is_written_once_as_it_came_and_once_merged(spark, tmp_path):
-    def written():
-        folders = Path(checkpoint_root(spark).removeprefix("file:")), tmp_path
-        return {file for folder in folders for file in folder.rglob("*.parquet")}
-
-    before = written()
+def test_a_delivery_is_written_once_as_it_came_and_once_merged(spark, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(training_table, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
     rows = delivery(spark, ("0", 1, "bad"), ("4", 1, "good"), *[("4", n, f"text {n}") for n in range(2, 100)])
     training_table.apply_delivery(spark, str(tmp_path), "first", rows)
     # 100 readings as they came, 98 messages with the id of a contradicted one, and its 2 conflicting rows
-    assert sum(pq.read_metadata(file).num_rows for file in written() - before) == 100 + 99 + 2
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert [df.count() for df in kept] == [100] and written == 99 + 2
